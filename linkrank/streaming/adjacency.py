@@ -60,7 +60,7 @@ def read_link_stream(spark: SparkSession, path: str, files_per_batch: int | None
 def ingest_link_table(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the ``link_lines`` table of ``folder`` through ingestion; return the adjacency table."""
     base = scratch_path(spark, "link-stream")
-    source = read_link_stream(spark, f"{folder.rstrip('/')}/link_lines.parquet")
+    source = read_link_stream(spark, f"{folder.rstrip('/')}/link_lines*.parquet")
     for query in start_adjacency_ingest(
         source, f"{base}/adjacency", f"{base}/quarantine", f"{base}/checkpoints"
     ):

@@ -85,7 +85,7 @@ def ingest_title_table(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the ``title_lines`` table of ``folder``; return ``file``, ``line_no``, ``id``, ``title``."""
     base = scratch_path(spark, "title-stream")
     query = start_titles_ingest(
-        read_titles_stream(spark, f"{folder.rstrip('/')}/title_lines.parquet"),
+        read_titles_stream(spark, f"{folder.rstrip('/')}/title_lines*.parquet"),
         f"{base}/titles",
         f"{base}/checkpoint",
     )
