@@ -145,57 +145,68 @@ class PreparedEdges:
 
 
 def prepare_edges(
-    graph: DataFrame, live: DataFrame, hot_threshold: int | None = None
+    graph: DataFrame,
+    live: DataFrame,
+    hot_threshold: int | None = None,
+    all_sources_live: bool = False,
 ) -> PreparedEdges:
     """Edges of live sources into live ids, laid out for the loop.
 
     ``live`` (column ``id``) is the start set. Edges whose target is outside
     it can never deliver rank that counts, so they are dropped here once.
+    ``all_sources_live`` says that every graph source is in ``live`` (the
+    uniform start), which makes filtering the sources unnecessary.
     """
-    edges = (
-        edge_weights(graph.join(live.select("id"), "id", "left_semi"))
-        .join(live.select(F.col("id").alias("dst")), "dst", "left_semi")
-        .select("src", "dst", "weight")
-    )
-    return layout_edges(edges, hot_threshold)
+    lines = graph if all_sources_live else graph.join(live.select("id"), "id", "left_semi")
+    hot_sources = find_hot_sources(lines, hot_threshold)
+    edges = edge_weights(lines).join(
+        live.select(F.col("id").alias("dst")), "dst", "left_semi"
+    ).select("src", "dst", "weight")
+    return layout_edges(edges, hot_sources)
 
 
-def layout_edges(edges: DataFrame, hot_threshold: int | None = None) -> PreparedEdges:
-    """Cache ``src``, ``dst``, ``weight`` edges partitioned by source, hot sources spread.
+def find_hot_sources(lines: DataFrame, hot_threshold: int | None = None) -> list[int]:
+    """Sources with more target tokens than ``hot_threshold``.
 
-    A source is hot when it has more edges than ``hot_threshold`` (by
-    default a quarter of an average partition, at least HOT_MIN_EDGES). At
-    most total/threshold sources qualify, so their list stays bounded by a
-    small multiple of the partition count.
+    By default the threshold is a quarter of an average partition's tokens,
+    and at least HOT_MIN_EDGES. At most total/threshold sources can exceed
+    it, so the list is bounded by a small multiple of the partition count.
     """
-    parts = shuffle_partitions(edges.sparkSession)
-    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
-    total = edges.count()
+    parts = shuffle_partitions(lines.sparkSession)
     threshold = hot_threshold
     if threshold is None:
+        total = lines.agg(F.sum(F.size("targets"))).first()[0] or 0
         threshold = max(HOT_MIN_EDGES, int(HOT_SHARE * total / max(parts, 1)))
-    hot_sources = [
-        row["src"]
-        for row in edges.groupBy("src")
-        .agg(F.count(F.lit(1)).alias("_n"))
+    return [
+        row["id"]
+        for row in lines.groupBy("id")
+        .agg(F.sum(F.size("targets")).alias("_n"))
         .filter(F.col("_n") > threshold)
-        .select("src")
+        .select("id")
         .collect()
     ]
+
+
+def layout_edges(edges: DataFrame, hot_sources: list[int]) -> PreparedEdges:
+    """Cache ``src``, ``dst``, ``weight`` edges: hash partitioned by source, hot sources spread.
+
+    Edges of hot sources are spread round-robin over all partitions, so no
+    task holds a whole hot source; the other edges are co-partitioned with
+    the state for the per-step join.
+    """
+    parts = shuffle_partitions(edges.sparkSession)
     cached: list[DataFrame] = []
+    hot = None
+    cold_src = edges
     if hot_sources:
         is_hot = F.col("src").isin(hot_sources)
         cold_src = edges.filter(~is_hot)
         hot = edges.filter(is_hot).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
         hot.count()
         cached.append(hot)
-    else:
-        cold_src = edges
-        hot = None
     cold = cold_src.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     cold.count()
     cached.append(cold)
-    edges.unpersist()
     return PreparedEdges(cold=cold, hot=hot, hot_sources=hot_sources, cached=cached)
 
 
@@ -269,13 +280,12 @@ def start_run(
     of a graph line.
     """
     checkpoint_dir(graph.sparkSession)
-    parts = shuffle_partitions(graph.sparkSession)
     if start is None:
         state = rank_init(graph, n)
     else:
         state = start.select("id", "rank").join(graph.select("id"), "id", "left_semi")
-    state = state.repartition(parts, "id").checkpoint(eager=True)
-    edges = prepare_edges(graph, state.select("id"), hot_threshold)
+    state = state.checkpoint(eager=True)
+    edges = prepare_edges(graph, state.select("id"), hot_threshold, all_sources_live=start is None)
     return RankRun(edges, n, damping, state, start_step, checkpoint_every)
 
 

@@ -39,7 +39,7 @@ MALFORMED = {
     "1: 2.0": "bad_target",
     "1: 9223372036854775808": "bad_target",
     "99: x": "bad_target",
-    "1: 2 3": "bad_target",
+    "1: 2\u00a03": "bad_target",  # no-break space between the ids
     "1: 2 three": "bad_target",
     "1: ++2": "bad_target",
 }
