@@ -12,6 +12,8 @@ def _normal(value):
         return tuple(_normal(v) for v in value)
     if hasattr(value, "tolist"):
         return _normal(value.tolist())
+    if value is pd.NA or value is pd.NaT:
+        return None
     if isinstance(value, float) and math.isnan(value):
         return None
     if isinstance(value, pd.Timestamp):
