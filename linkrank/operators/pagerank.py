@@ -14,9 +14,12 @@ Physical plan of the loop. The live set only shrinks, so an id outside the
 start set never becomes live and the edges into it can be dropped once,
 before the loop; the receivers of a step are then exactly the next live set,
 and a step is one join plus one aggregate. The edges are partitioned by
-source once and cached; the state leaves each aggregate partitioned by id
-with the same partition count, so the join needs no exchange and each step
-shuffles only the map-side combined sums. Sources with very many links
+source once and cached as arrays of targets (at most CHUNK per row), so the
+per-step join matches a few rows per source instead of one row per link, and
+the cache holds 8 bytes per link; the arrays are exploded after the join,
+inside the stage that pre-aggregates the sums. The state leaves each
+aggregate partitioned by id with the same partition count, so the join needs
+no exchange and each step shuffles only the map-side combined sums. Sources with very many links
 would make one task of that join a straggler; their edges are spread over
 all partitions instead and meet their (few, bounded) state rows through a
 broadcast. The state is checkpointed every few steps to cut the lineage.
@@ -38,6 +41,9 @@ from linkrank.session import checkpoint_dir, shuffle_partitions
 HOT_SHARE = 0.25
 # ... and in any case more than this many edges.
 HOT_MIN_EDGES = 10_000
+# The cached edges hold the targets of one line (or one source, for pooled
+# edges) in arrays of at most about this many ids.
+CHUNK = 4096
 
 
 def teleport_share(damping: float, n: int) -> float:
@@ -159,12 +165,27 @@ def prepare_edges(
     """
     lines = graph if all_sources_live else graph.join(live.select("id"), "id", "left_semi")
     hot_sources = find_hot_sources(lines, hot_threshold)
-    edges = edge_weights(lines).join(
+    edges = line_chunk_edges(lines).join(
         live.select(F.col("id").alias("dst")), "dst", "left_semi"
-    ).select("src", "dst", "weight")
+    ).select("src", "dst", "weight", "_chunk")
     return layout_edges(edges, hot_sources)
 
 
+def line_chunk_edges(lines: DataFrame) -> DataFrame:
+    """``src``, ``dst``, ``weight`` and ``_chunk``: a key for up to CHUNK targets of one line."""
+    return lines.select(
+        F.col("id").alias("src"),
+        (F.lit(1.0) / F.size("targets")).alias("weight"),
+        F.xxhash64("file", "line_no").alias("_line"),
+        F.posexplode("targets").alias("_pos", "dst"),
+    ).select(
+        "src",
+        "dst",
+        "weight",
+        F.struct("_line", F.floor(F.col("_pos") / F.lit(CHUNK)).alias("_part")).alias("_chunk"),
+    )
+
+
 def find_hot_sources(lines: DataFrame, hot_threshold: int | None = None) -> list[int]:
     """Sources with more target tokens than ``hot_threshold``.
 
@@ -187,12 +208,28 @@ def find_hot_sources(lines: DataFrame, hot_threshold: int | None = None) -> list
     ]
 
 
+def _target_arrays(edges: DataFrame) -> DataFrame:
+    """``src``, ``weight``, ``dsts``: the targets of each (src, weight, _chunk) key as an array.
+
+    Targets that share a source and a weight receive the same share of the
+    source's rank, so putting them in one array loses nothing. ``_chunk``
+    bounds the array length; the order within an array does not matter.
+    """
+    return (
+        edges.groupBy("src", "weight", "_chunk")
+        .agg(F.collect_list("dst").alias("dsts"))
+        .select("src", "weight", "dsts")
+    )
+
+
 def layout_edges(edges: DataFrame, hot_sources: list[int]) -> PreparedEdges:
-    """Cache ``src``, ``dst``, ``weight`` edges: hash partitioned by source, hot sources spread.
+    """Cache ``src``, ``dst``, ``weight`` edges grouped by ``_chunk`` into target arrays.
 
-    Edges of hot sources are spread round-robin over all partitions, so no
-    task holds a whole hot source; the other edges are co-partitioned with
-    the state for the per-step join.
+    The arrays of ordinary sources are hash partitioned by source, so they
+    are co-partitioned with the state for the per-step join (the grouping
+    runs inside that partitioning and adds no exchange). Arrays of hot
+    sources are spread round-robin over all partitions, so no task holds a
+    whole hot source.
     """
     parts = shuffle_partitions(edges.sparkSession)
     cached: list[DataFrame] = []
@@ -201,10 +238,14 @@ def layout_edges(edges: DataFrame, hot_sources: list[int]) -> PreparedEdges:
     if hot_sources:
         is_hot = F.col("src").isin(hot_sources)
         cold_src = edges.filter(~is_hot)
-        hot = edges.filter(is_hot).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+        hot = (
+            _target_arrays(edges.filter(is_hot))
+            .repartition(parts)
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         hot.count()
         cached.append(hot)
-    cold = cold_src.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    cold = _target_arrays(cold_src.repartition(parts, "src")).persist(StorageLevel.MEMORY_AND_DISK)
     cold.count()
     cached.append(cold)
     return PreparedEdges(cold=cold, hot=hot, hot_sources=hot_sources, cached=cached)
@@ -214,10 +255,12 @@ def propagate(edges: PreparedEdges, state: DataFrame) -> DataFrame:
     """Sum of rank received per id (``dst``, ``inbound``) for one step."""
     sending = state.withColumnRenamed("id", "src")
     contribution = (F.col("rank") * F.col("weight")).alias("c")
-    flows = edges.cold.join(sending, "src").select("dst", contribution)
+    flows = edges.cold.join(sending, "src").select(F.explode("dsts").alias("dst"), contribution)
     if edges.hot is not None:
         hot_state = F.broadcast(sending.filter(F.col("src").isin(edges.hot_sources)))
-        flows = flows.unionByName(edges.hot.join(hot_state, "src").select("dst", contribution))
+        flows = flows.unionByName(
+            edges.hot.join(hot_state, "src").select(F.explode("dsts").alias("dst"), contribution)
+        )
     return flows.groupBy("dst").agg(F.sum("c").alias("inbound"))
 
 

@@ -33,7 +33,7 @@ from linkrank.operators.state import (
 )
 from linkrank.operators.textbook import pagerank_textbook as _pagerank_textbook
 from linkrank.plans.job import restart_lines, snapshot_states
-from linkrank.session import scratch_path
+from linkrank.session import scratch_path, spread_over_cores
 from linkrank.sources.tables import read_link_lines, read_rank_state, read_title_lines
 from linkrank.sources.text import parse_ranking_lines, read_ranking_lines, write_ranking_text
 
@@ -51,7 +51,7 @@ class Inputs:
 
     @cached_property
     def link_lines(self) -> DataFrame:
-        return read_link_lines(self.spark, self.folder)
+        return spread_over_cores(read_link_lines(self.spark, self.folder))
 
     @cached_property
     def rank_state(self) -> DataFrame:

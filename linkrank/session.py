@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -12,6 +12,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when its scan has fewer splits than cores.
+
+    Parquet is split no finer than a row group, so a table written as a few
+    large row groups is read by a few tasks, and the CPU-bound work after the
+    scan (parsing link lines) would run on those few cores. Such an input is
+    small by construction (fewer splits than cores), so a round-robin
+    repartition to the cluster's default parallelism is cheap. A large input
+    already has at least as many splits as cores and is returned unchanged,
+    without a shuffle. Streaming inputs are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's reliable checkpoint folder.
 
