@@ -227,7 +227,8 @@ def layout_edges(edges: DataFrame, hot_sources: list[int]) -> PreparedEdges:
 
     The arrays of ordinary sources are hash partitioned by source, so they
     are co-partitioned with the state for the per-step join (the grouping
-    runs inside that partitioning and adds no exchange). Arrays of hot
+    runs inside that partitioning and adds no exchange). They are cached
+    sorted by source, so a sort-merge join sorts only the state side. Arrays of hot
     sources are spread round-robin over all partitions, so no task holds a
     whole hot source.
     """
@@ -245,7 +246,11 @@ def layout_edges(edges: DataFrame, hot_sources: list[int]) -> PreparedEdges:
         )
         hot.count()
         cached.append(hot)
-    cold = _target_arrays(cold_src.repartition(parts, "src")).persist(StorageLevel.MEMORY_AND_DISK)
+    cold = (
+        _target_arrays(cold_src.repartition(parts, "src"))
+        .sortWithinPartitions("src")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     cold.count()
     cached.append(cold)
     return PreparedEdges(cold=cold, hot=hot, hot_sources=hot_sources, cached=cached)
@@ -316,11 +321,14 @@ def start_run(
     start_step: int = 0,
     checkpoint_every: int = 5,
     hot_threshold: int | None = None,
+    edges: PreparedEdges | None = None,
 ) -> RankRun:
     """Prepare a run: the uniform start over all graph sources, or a saved ``start``.
 
     A saved start state (``id``, ``rank``) keeps only ids that are the source
-    of a graph line.
+    of a graph line. ``edges`` may pass the prepared edges of an earlier run
+    from the same start set (both variants of a job start from the uniform
+    state), so they are laid out and cached once.
     """
     checkpoint_dir(graph.sparkSession)
     if start is None:
@@ -328,7 +336,10 @@ def start_run(
     else:
         state = start.select("id", "rank").join(graph.select("id"), "id", "left_semi")
     state = state.checkpoint(eager=True)
-    edges = prepare_edges(graph, state.select("id"), hot_threshold, all_sources_live=start is None)
+    if edges is None:
+        edges = prepare_edges(
+            graph, state.select("id"), hot_threshold, all_sources_live=start is None
+        )
     return RankRun(edges, n, damping, state, start_step, checkpoint_every)
 
 

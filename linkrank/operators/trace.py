@@ -20,11 +20,29 @@ from linkrank.session import checkpoint_dir
 def traced_states(
     graph: DataFrame, n: int, damping: float, steps: int = STEPS, hot_threshold: int | None = None
 ) -> list[DataFrame]:
-    """States 0..steps of one run, each checkpointed."""
-    run = start_run(graph, n, damping, checkpoint_every=1, hot_threshold=hot_threshold)
-    states = [state for _, state in run.states(steps, every=1)]
-    run.edges.release()
-    return states
+    """States 0..steps of one run from the uniform start, each checkpointed."""
+    return traced_runs(graph, n, [damping], steps, hot_threshold)[0]
+
+
+def traced_runs(
+    graph: DataFrame,
+    n: int,
+    dampings: list[float],
+    steps: int = STEPS,
+    hot_threshold: int | None = None,
+) -> list[list[DataFrame]]:
+    """States 0..steps of one run per damping; the runs share one edge layout."""
+    edges = None
+    runs = []
+    for damping in dampings:
+        run = start_run(
+            graph, n, damping, checkpoint_every=1, hot_threshold=hot_threshold, edges=edges
+        )
+        edges = run.edges
+        runs.append([state for _, state in run.states(steps, every=1)])
+    if edges is not None:
+        edges.release()
+    return runs
 
 
 def lines_per_page(graph: DataFrame) -> DataFrame:

@@ -89,6 +89,17 @@ class Inputs:
     def state(self, damping: float, steps: int = STEPS) -> DataFrame:
         return pr.run_pagerank(self.graph, self.n, damping, steps)
 
+    def both_states(self, steps: int = STEPS) -> tuple[DataFrame, DataFrame]:
+        """Final untaxed and taxed states; the two runs share one edge layout."""
+        edges = None
+        finals = []
+        for damping in (1.0, DAMPING):
+            run = pr.start_run(self.graph, self.n, damping, edges=edges)
+            edges = run.edges
+            finals.append(run.final(steps))
+        edges.release()
+        return finals[0], finals[1]
+
     @cached_property
     def taxed(self) -> DataFrame:
         return self.state(DAMPING)
@@ -309,7 +320,8 @@ def top_k_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def variant_comparison(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
-    return ranking.variant_comparison(inputs.untaxed, inputs.taxed, inputs.titles)
+    untaxed, taxed = inputs.both_states()
+    return ranking.variant_comparison(untaxed, taxed, inputs.titles)
 
 
 def title_rank_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,10 +347,11 @@ def rank_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _traces(inputs: Inputs) -> dict[str, list[DataFrame]]:
-    return {
-        variant: trace.traced_states(inputs.graph, inputs.n, VARIANT_DAMPING[variant], STEPS)
-        for variant in (UNTAXED, TAXED)
-    }
+    variants = (UNTAXED, TAXED)
+    runs = trace.traced_runs(
+        inputs.graph, inputs.n, [VARIANT_DAMPING[v] for v in variants], STEPS
+    )
+    return dict(zip(variants, runs))
 
 
 def live_set_sizes(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ replayed after a restart replaces its own output instead of adding to it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,7 +24,7 @@ TITLE_LINE_SCHEMA = "file string, line_no bigint, value string"
 def _lines_before(spark: SparkSession, summary_path: str, batch_id: int) -> int:
     try:
         summary = spark.read.parquet(summary_path)
-    except Exception:
+    except AnalysisException:
         return 0
     total = summary.filter(F.col("batch_id") < batch_id).agg(F.sum("lines")).first()[0]
     return int(total or 0)
