@@ -57,9 +57,11 @@ def title_rank_lookup(titles: DataFrame, state: DataFrame, wanted: DataFrame) ->
     """Pages whose title equals a wanted title: ``title``, ``id``, ``rank``, ``position``.
 
     ``wanted`` has a ``title`` column; titles match exactly. Rank and
-    position are null for pages that are not live at the end.
+    position are null for pages that are not live at the end. The list may
+    be of any length, so the join strategy is left to the optimizer, which
+    broadcasts a short list at run time.
     """
-    matches = titles.join(F.broadcast(wanted.select("title").distinct()), "title")
+    matches = titles.join(wanted.select("title").distinct(), "title")
     placed = state_positions(state)
     return matches.join(placed, "id", "left").select("title", "id", "rank", "position")
 
