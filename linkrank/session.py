@@ -12,8 +12,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores when its scan has fewer splits than cores.
+def spread_over_cores(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Spread a batch input over all cores when its file scan has fewer splits than cores.
 
     Parquet is split no finer than a row group, so a table written as a few
     large row groups is read by a few tasks, and the CPU-bound work after the
@@ -22,11 +22,15 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     repartition to the cluster's default parallelism is cheap. A large input
     already has at least as many splits as cores and is returned unchanged,
     without a shuffle. Streaming inputs are returned unchanged.
+
+    ``scan`` is the plain file scan (no shuffle in its plan) that ``df`` was
+    derived from; it defaults to ``df``. Its splits are counted by planning
+    the scan, which runs no job.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if (scan if scan is not None else df).rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
 

@@ -10,24 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The schemas are declared, so reading a table runs no schema-inference job.
+LINE_TABLE_SCHEMA = "file string, line_no bigint, value string"
+RANK_STATE_SCHEMA = "variant string, step int, id bigint, rank double, saved_at timestamp"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_title_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, "title_lines")).select(
-        "file", "line_no", "value"
-    )
+    return spark.read.schema(LINE_TABLE_SCHEMA).parquet(table_path(folder, "title_lines"))
 
 
 def read_link_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, "link_lines")).select(
-        "file", "line_no", "value"
-    )
+    return spark.read.schema(LINE_TABLE_SCHEMA).parquet(table_path(folder, "link_lines"))
 
 
 def read_rank_state(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, "rank_state")).select(
-        "variant", "step", "id", "rank", "saved_at"
-    )
+    return spark.read.schema(RANK_STATE_SCHEMA).parquet(table_path(folder, "rank_state"))
