@@ -45,6 +45,22 @@ def traced_runs(
     return runs
 
 
+def live_counts(
+    graph: DataFrame, n: int, at: tuple[int, ...], hot_threshold: int | None = None
+) -> dict[int, int]:
+    """Number of live pages after each step in ``at``, from one run to the last of them.
+
+    The live set does not depend on the damping, so the undamped run is used.
+    Only the states asked for are counted; the others are checkpointed at the
+    usual interval, not one by one.
+    """
+    run = start_run(graph, n, 1.0, hot_threshold=hot_threshold)
+    wanted = set(at)
+    counts = {k: state.count() for k, state in run.states(max(at)) if k in wanted}
+    run.edges.release()
+    return counts
+
+
 def lines_per_page(graph: DataFrame) -> DataFrame:
     """``id``, ``lines``: the number of graph lines of each source (materialised)."""
     checkpoint_dir(graph.sparkSession)
@@ -120,13 +136,14 @@ def removed_pages(states: list[DataFrame], titles: DataFrame) -> DataFrame:
 
 
 def graph_profile(
-    link_lines: DataFrame, classified: DataFrame, graph: DataFrame, n: int, states: list[DataFrame]
+    classified: DataFrame, graph: DataFrame, n: int, steps: int = STEPS
 ) -> dict[str, int]:
     """Counts describing the input graph and how many pages survive.
 
     Each group of counts is one aggregate pass: over the classified link
     lines, over the graph lines (link counts come from the target arrays
-    without exploding them), and over three traced states.
+    without exploding them), and over the live sets of steps 0, 1 and
+    ``steps`` of one run.
     """
     lines = classified.agg(
         F.count(F.lit(1)).alias("link_lines"),
@@ -143,6 +160,7 @@ def graph_profile(
         F.sum(F.size("targets") - F.size(F.array_distinct("targets"))).alias("repeated_links"),
         F.sum(F.size(F.filter("targets", lambda t: ~t.between(1, n)))).alias("unknown_targets"),
     ).first()
+    live = live_counts(graph, n, (0, min(1, steps), steps))
     return {
         "pages": n,
         "link_lines": lines["link_lines"],
@@ -154,7 +172,7 @@ def graph_profile(
         "self_links": links["self_links"] or 0,
         "repeated_links": links["repeated_links"] or 0,
         "unknown_targets": links["unknown_targets"] or 0,
-        "live_start": states[0].count(),
-        "live_after_1": states[1].count() if len(states) > 1 else states[0].count(),
-        "live_after_26": states[-1].count(),
+        "live_start": live[0],
+        "live_after_1": live[min(1, steps)],
+        "live_after_26": live[steps],
     }

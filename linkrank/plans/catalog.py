@@ -199,8 +199,7 @@ def distinct_targets_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def graph_summary(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
-    states = trace.traced_states(inputs.graph, inputs.n, 1.0, STEPS)
-    profile = trace.graph_profile(inputs.link_lines, inputs.classified, inputs.graph, inputs.n, states)
+    profile = trace.graph_profile(inputs.classified, inputs.graph, inputs.n, STEPS)
     schema = ", ".join(f"{name} bigint" for name in profile)
     return spark.createDataFrame([tuple(int(v) for v in profile.values())], schema)
 
