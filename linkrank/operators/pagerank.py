@@ -385,31 +385,31 @@ def pagerank_converged(
 
     Stops after the first step k at which the live set is unchanged and every
     live rank moved by at most ``tolerance`` of its previous value, or after
-    ``max_steps``. Each check is one aggregate over the two states, joined on
-    their shared partitioning by id.
+    ``max_steps``. The receivers of a step are live ids of the previous step,
+    so each new row takes its previous rank from the step's own plan; the
+    check is then one aggregate over the new, checkpointed state alone.
     """
     run = start_run(graph, n, damping, hot_threshold=hot_threshold)
     previous = run.start
     previous_count = previous.count()
     steps = 0
     for k in range(1, max_steps + 1):
-        state = run.step(previous).checkpoint(eager=True)
-        stats = (
-            state.alias("c")
-            .join(previous.alias("p"), "id")
-            .agg(
-                F.count(F.lit(1)).alias("live"),
-                F.max(
-                    F.abs(F.col("c.rank") - F.col("p.rank")) - F.lit(tolerance) * F.abs(F.col("p.rank"))
-                ).alias("excess"),
-            )
-            .first()
+        state = (
+            run.step(previous)
+            .join(previous.select("id", F.col("rank").alias("_prev")), "id")
+            .checkpoint(eager=True)
         )
+        stats = state.agg(
+            F.count(F.lit(1)).alias("live"),
+            F.max(
+                F.abs(F.col("rank") - F.col("_prev")) - F.lit(tolerance) * F.abs(F.col("_prev"))
+            ).alias("excess"),
+        ).first()
         steps = k
         settled = stats["live"] == previous_count and (
             stats["excess"] is None or stats["excess"] <= 0.0
         )
-        previous, previous_count = state, stats["live"]
+        previous, previous_count = state.select("id", "rank"), stats["live"]
         if settled:
             break
     run.edges.release()
