@@ -110,3 +110,41 @@ def test_rank_quantiles_within_stated_error(spark, data_dir):
 def test_quantiles_of_an_empty_state_are_empty(spark):
     empty = spark.createDataFrame([], "id bigint, rank double")
     assert rank_quantiles_approx(empty).count() == 0
+
+
+def _textbook_power(n: int, links: list[tuple[int, list[int]]], beta: float = 0.85) -> np.ndarray:
+    """Sparse power iteration of the textbook equations, run until it no longer moves."""
+    pairs: dict[tuple[int, int], int] = {}
+    for src, targets in links:
+        for t in targets:
+            if 1 <= t <= n:
+                pairs[(src, t)] = pairs.get((src, t), 0) + 1
+    src = np.array([s - 1 for s, _ in pairs])
+    dst = np.array([t - 1 for _, t in pairs])
+    count = np.array(list(pairs.values()), dtype=float)
+    degree = np.zeros(n)
+    np.add.at(degree, src, count)
+    weight = count / degree[src]
+    dangling = degree == 0
+    r = np.full(n, 1.0 / n)
+    for _ in range(2000):
+        new = np.zeros(n)
+        np.add.at(new, dst, weight * r[src])
+        new = beta * (new + r[dangling].sum() / n) + (1 - beta) / n
+        if np.max(np.abs(new - r)) <= 1e-16:
+            return new
+        r = new
+    return r
+
+
+def test_textbook_with_a_source_spanning_several_target_arrays(spark):
+    n = 4_500
+    links = [(1, list(range(1, n + 1)))]
+    links += [(u, [u % n + 1, 1]) for u in range(2, n + 1) if u % 9]
+    text = "; ".join(f"{u}: {' '.join(map(str, t))}" for u, t in links)
+    _, graph, count = small_graph(spark, n, text)
+    expected = _textbook_power(n, links)
+    got = {r["id"]: r["rank"] for r in pagerank_textbook(graph, count).collect()}
+    assert sorted(got) == list(range(1, n + 1))
+    for i in range(n):
+        assert math.isclose(got[i + 1], expected[i], rel_tol=1e-6)
