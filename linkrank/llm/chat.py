@@ -66,11 +66,11 @@ def chat_tokenizer(path: str):
 def formatted(conversations: DataFrame, tokenizer: str, *, trained: str = "assistant") -> DataFrame:
     """One row per conversation: conv_id, formatted, ids, starts, ends (token offsets in code points) and loss.
 
-    ``conversations`` has conv_id, turn, role and text; turns are taken by number, those of equal or no number by role
-    and text. Null roles and texts count as empty. Other columns are not read. ``loss`` marks the tokens of
+    ``conversations`` has conv_id, turn, role and text; turns are taken by number, those without one last, and those
+    of equal number by role and text. Null roles and texts count as empty. Other columns are not read. ``loss`` marks the tokens of
     the texts of role ``trained``. A conversation is one training text, so it must fit the memory of a task.
     """
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    turn = F.struct(F.col("turn").isNull(), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     whole = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     whole = whole.select("conv_id", F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts"))
 

@@ -153,7 +153,7 @@ def plan(sized: DataFrame, quotas: Mapping[str | None, float], *, most: int, see
         fits = F.col("size") < 2 * F.col("missing") if last else F.col("size") <= F.col("missing")
         fits &= (F.col("draw") > F.col("last")) & (F.col("size") > 0) & ~F.array_contains("extra", F.col("id"))
         value = -F.abs(F.col("size") - F.col("missing")) if last else F.col("size")
-        best = sized.join(F.broadcast(cut), "sources").where(fits).groupBy("sources").agg(F.max(F.struct(value, "draw", "id", "size")).alias("best"))
+        best = sized.join(F.broadcast(cut), "sources").where(fits).groupBy("sources").agg(F.max(F.struct(value.alias("value"), "draw", "id", "size")).alias("best"))
         extra = F.when(F.col("best").isNull(), F.col("extra")).otherwise(F.array_append("extra", F.col("best.id")))
         missing = F.col("missing") - F.coalesce("best.size", F.lit(0))
         cut = saved(cut.join(best, "sources", "left").select("sources", "times", "last", missing.alias("missing"), extra.alias("extra")).coalesce(1))

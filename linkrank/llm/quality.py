@@ -150,7 +150,7 @@ def probability(cast: Column, model: Model) -> Column:
     return 1 / (1 + F.exp(-odds))
 
 
-def fit(measures: DataFrame, name: str, *, rounds: int = 40, tolerance: float = 1e-3) -> Model:
+def fit(measures: DataFrame, name: str, *, rounds: int = 40, tolerance: float = 3e-3) -> Model:
     """Estimate the model from the votes on all rows, which have their measures in column ``name``.
 
     Rows are first summed up by their pattern of votes, of which there are at most 3 to the power
@@ -159,12 +159,12 @@ def fit(measures: DataFrame, name: str, *, rounds: int = 40, tolerance: float =
     patterns = saved(measures.groupBy(votes(name).alias("votes")).agg(F.count("*").alias("n")).coalesce(1))
     model, v = START, F.col("votes")
     for _ in range(rounds):
-        good = F.col("n") * probability(v, model)
+        good = F.col("good")
         sums = [F.sum("n"), F.sum(good)]
         for k in range(len(RULES)):
             for part in (good, F.col("n") - good):
                 sums += [F.sum(F.when(v[k] == 1, part).otherwise(0.0)), F.sum(F.when(v[k] != 0, part).otherwise(0.0))]
-        total, all_good, *rest = patterns.agg(*(x.alias(f"s{i}") for i, x in enumerate(sums))).first()
+        total, all_good, *rest = patterns.withColumn("good", F.col("n") * probability(v, model)).agg(*(x.alias(f"s{i}") for i, x in enumerate(sums))).first()
         if not total:
             return START
         # Two made-up votes for each rule keep every estimate away from 0 and 1.
