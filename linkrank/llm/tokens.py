@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Chunks between spaces that a Python worker remembers with their ids.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 _known: dict[str, dict[str, bytes]] = {}
 _tokenizers: dict[str, object] = {}
 
