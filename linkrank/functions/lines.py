@@ -14,8 +14,8 @@ JAVA_TRIM_CLASS = r"[\x00-\x20]"
 # Separators of target tokens: the characters of the regular expression \s
 # (space, tab, LF, VT, FF, CR). A no-break space is not one of them.
 TOKEN_SEPARATOR = r"[ \t\n\x0B\f\r]+"
-# An id as decimal text: optional sign, ASCII digits.
-DECIMAL_ID = r"^[+-]?[0-9]+$"
+# An id as decimal text: optional sign, ASCII digits. Unlike $, \z does not match before a final line break.
+DECIMAL_ID = r"^[+-]?[0-9]+\z"
 
 # Reasons for rejecting a link line, in the order they are tested.
 NO_COLON = "no_colon"
@@ -26,7 +26,7 @@ BAD_TARGET = "bad_target"
 
 def java_trim(col: Column) -> Column:
     """Strip characters up to U+0020 at both ends, as Java's String.trim() does."""
-    return F.regexp_replace(col, rf"^{JAVA_TRIM_CLASS}+|{JAVA_TRIM_CLASS}+$", "")
+    return F.regexp_replace(col, rf"^{JAVA_TRIM_CLASS}+|{JAVA_TRIM_CLASS}+\z", "")
 
 
 def parse_id(text: Column) -> Column:

@@ -55,15 +55,6 @@ def start_rank(n: int) -> float:
     return 1.0 / n if n else float("inf")
 
 
-def edge_weights(graph: DataFrame) -> DataFrame:
-    """``src``, ``dst``, ``weight`` = 1/|T| per target token, repeats kept."""
-    return graph.select(
-        F.col("id").alias("src"),
-        F.explode("targets").alias("dst"),
-        (F.lit(1.0) / F.size("targets")).alias("weight"),
-    )
-
-
 # ----------------------------------------------------------------------------
 # The first step spelled out operator by operator (used for inspection).
 
@@ -79,14 +70,15 @@ def rank_contributions(graph: DataFrame, state: DataFrame) -> DataFrame:
     contribution = rank(src) * (1 / out-degree of the line); every line of a
     source sends the whole rank.
     """
-    links = graph.select(
+    links = graph.join(state, "id").select(
         F.col("id").alias("src"),
+        "rank",
         "file",
         "line_no",
         F.size("targets").alias("_degree"),
         F.posexplode("targets").alias("_pos", "dst"),
     )
-    return links.join(state.withColumnRenamed("id", "src"), "src").select(
+    return links.select(
         "file",
         "line_no",
         (F.col("_pos") + 1).alias("pos"),
@@ -122,14 +114,11 @@ def pagerank_step(graph: DataFrame, state: DataFrame, n: int, damping: float) ->
     State ids that are the source of no graph line are dropped first; the
     result holds the state ids that receive something.
     """
-    live = state.join(graph.select("id"), "id", "left_semi")
-    inbound = (
-        edge_weights(graph)
-        .join(live.withColumnRenamed("id", "src"), "src")
-        .groupBy(F.col("dst").alias("id"))
-        .agg(F.sum(F.col("rank") * F.col("weight")).alias("inbound"))
+    sent = graph.join(state, "id").select(
+        F.explode("targets").alias("dst"), (F.col("rank") * (F.lit(1.0) / F.size("targets"))).alias("sent")
     )
-    return rank_update(rank_taxation(inbound, n, damping), live)
+    inbound = sent.groupBy(F.col("dst").alias("id")).agg(F.sum("sent").alias("inbound"))
+    return rank_update(rank_update(rank_taxation(inbound, n, damping), state), graph)
 
 
 # ----------------------------------------------------------------------------

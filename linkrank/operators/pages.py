@@ -55,8 +55,8 @@ def suspicious_titles(titles: DataFrame) -> DataFrame:
 
     Only characters up to U+0020 count as padding; a no-break space does not.
     """
-    blank = F.col("title").rlike(rf"^{JAVA_TRIM_CLASS}*$")
-    padded = F.col("title").rlike(rf"^{JAVA_TRIM_CLASS}|{JAVA_TRIM_CLASS}$")
+    blank = F.col("title").rlike(rf"^{JAVA_TRIM_CLASS}*\z")
+    padded = F.col("title").rlike(rf"^{JAVA_TRIM_CLASS}|{JAVA_TRIM_CLASS}\z")
     return titles.filter(blank | padded).select(
         "id", "title", F.when(blank, F.lit("blank")).otherwise(F.lit("padded")).alias("issue")
     )

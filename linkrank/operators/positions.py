@@ -64,18 +64,13 @@ def with_positions(
     )
 
 
-# Above this many files the per-file offsets are no longer broadcast;
-# numbering then falls back to the range-partitioned global order.
-MAX_BROADCAST_FILES = 100_000
-
-
 def line_positions(lines: DataFrame, name: str = "position") -> DataFrame:
     """Number lines (``file``, ``line_no``, ...) by byte-wise file name, then line number.
 
     When each file's line numbers run 1..count, a line's position is its
     file's offset plus its line number: the only aggregate is a per-file
-    count (one small row per file, combined map-side), and its offsets are
-    broadcast, so a file holding most lines never lands in one task.
+    count (one small row per file, combined map-side). Few files' offsets go to
+    every task; a join with very many is split where one file holds most lines.
     Otherwise the lines are numbered in global order by :func:`with_positions`.
     """
     files = lines.groupBy("file").agg(
@@ -84,13 +79,12 @@ def line_positions(lines: DataFrame, name: str = "position") -> DataFrame:
         F.max("line_no").alias("_last"),
     )
     shape = files.agg(
-        F.count(F.lit(1)).alias("files"),
         F.coalesce(
             F.bool_and((F.col("_first") == 1) & (F.col("_last") == F.col("_rows"))),
             F.lit(True),
         ).alias("dense"),
     ).first()
-    if shape["dense"] and shape["files"] <= MAX_BROADCAST_FILES:
+    if shape["dense"]:
         offsets = files.select(
             "file",
             F.coalesce(
@@ -101,7 +95,7 @@ def line_positions(lines: DataFrame, name: str = "position") -> DataFrame:
             ).alias("_offset"),
         )
         return (
-            lines.join(F.broadcast(offsets), "file")
+            lines.join(offsets, "file")
             .withColumn(name, F.col("_offset") + F.col("line_no"))
             .drop("_offset")
         )

@@ -33,7 +33,7 @@ from linkrank.operators.state import (
 )
 from linkrank.operators.textbook import pagerank_textbook as _pagerank_textbook
 from linkrank.plans.job import restart_lines, snapshot_states
-from linkrank.session import scratch_path, spread_over_cores
+from linkrank.session import in_partitions, scratch_path
 from linkrank.sources.tables import read_link_lines, read_rank_state, read_title_lines
 from linkrank.sources.text import parse_ranking_lines, read_ranking_lines, write_ranking_text
 
@@ -51,7 +51,7 @@ class Inputs:
 
     @cached_property
     def link_lines(self) -> DataFrame:
-        return spread_over_cores(read_link_lines(self.spark, self.folder))
+        return in_partitions(read_link_lines(self.spark, self.folder))
 
     @cached_property
     def rank_state(self) -> DataFrame:
@@ -75,8 +75,13 @@ class Inputs:
 
     @cached_property
     def graph(self) -> DataFrame:
-        """Graph lines without titles, materialised once per query."""
-        return g.graph_lines(self.adjacency, self.n).checkpoint(eager=True)
+        """Graph lines without titles, materialised once for queries that read them many times."""
+        return self.parsed_graph.checkpoint(eager=True)
+
+    @cached_property
+    def parsed_graph(self) -> DataFrame:
+        """Graph lines without titles, parsed while they are read, for queries that read them once."""
+        return g.graph_lines(self.adjacency, self.n)
 
     @cached_property
     def graph_with_titles(self) -> DataFrame:
@@ -84,7 +89,7 @@ class Inputs:
 
     @cached_property
     def edges(self) -> DataFrame:
-        return g.edge_list(self.graph)
+        return g.edge_list(self.parsed_graph)
 
     def state(self, damping: float, steps: int = STEPS) -> DataFrame:
         return pr.run_pagerank(self.graph, self.n, damping, steps)
@@ -155,7 +160,7 @@ def graph_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def dead_end_pages(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
-    return pages.dead_end_pages(inputs.titles, inputs.graph)
+    return pages.dead_end_pages(inputs.titles, inputs.parsed_graph)
 
 
 def edge_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +168,7 @@ def edge_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def out_degree(spark: SparkSession, folder: str) -> DataFrame:
-    return g.out_degree(Inputs(spark, folder).graph)
+    return g.out_degree(Inputs(spark, folder).parsed_graph)
 
 
 def in_degree(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +188,7 @@ def repeated_source_lines(spark: SparkSession, folder: str) -> DataFrame:
 def degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     return g.degree_distribution(
-        g.out_degree(inputs.graph), g.in_degree(inputs.edges, inputs.n), inputs.n
+        g.out_degree(inputs.parsed_graph), g.in_degree(inputs.edges, inputs.n), inputs.n
     )
 
 
@@ -209,33 +214,33 @@ def graph_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_init(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
-    return pr.rank_init(inputs.graph, inputs.n)
+    return pr.rank_init(inputs.parsed_graph, inputs.n)
 
 
 def rank_contributions(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
-    return pr.rank_contributions(inputs.graph, pr.rank_init(inputs.graph, inputs.n))
+    return pr.rank_contributions(inputs.parsed_graph, pr.rank_init(inputs.parsed_graph, inputs.n))
 
 
 def inbound_rank_sum(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     return pr.inbound_rank_sum(
-        pr.rank_contributions(inputs.graph, pr.rank_init(inputs.graph, inputs.n))
+        pr.rank_contributions(inputs.parsed_graph, pr.rank_init(inputs.parsed_graph, inputs.n))
     )
 
 
 def rank_taxation(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     inbound = pr.inbound_rank_sum(
-        pr.rank_contributions(inputs.graph, pr.rank_init(inputs.graph, inputs.n))
+        pr.rank_contributions(inputs.parsed_graph, pr.rank_init(inputs.parsed_graph, inputs.n))
     )
     return pr.rank_taxation(inbound, inputs.n, DAMPING)
 
 
 def rank_update(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
-    init = pr.rank_init(inputs.graph, inputs.n)
-    inbound = pr.inbound_rank_sum(pr.rank_contributions(inputs.graph, init))
+    init = pr.rank_init(inputs.parsed_graph, inputs.n)
+    inbound = pr.inbound_rank_sum(pr.rank_contributions(inputs.parsed_graph, init))
     return pr.rank_update(pr.rank_taxation(inbound, inputs.n, DAMPING), init)
 
 

@@ -12,27 +12,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_over_cores(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Spread a batch input over all cores when its file scan has fewer splits than cores.
+def in_partitions(df: DataFrame, setting: str = "spark.linkrank.inputPartitions") -> DataFrame:
+    """Deal a batch input out to as many partitions as the session's ``setting`` says; by default leave it as read.
 
-    Parquet is split no finer than a row group, so a table written as a few
-    large row groups is read by a few tasks, and the CPU-bound work after the
-    scan (parsing link lines) would run on those few cores. Such an input is
-    small by construction (fewer splits than cores), so a round-robin
-    repartition to the cluster's default parallelism is cheap. A large input
-    already has at least as many splits as cores and is returned unchanged,
-    without a shuffle. Streaming inputs are returned unchanged.
-
-    ``scan`` is the plain file scan (no shuffle in its plan) that ``df`` was
-    derived from; it defaults to ``df``. Its splits are counted by planning
-    the scan, which runs no job.
+    Useful for a table stored as few large row groups, which few tasks would otherwise parse.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if (scan if scan is not None else df).rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    partitions = df.sparkSession.conf.get(setting, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -57,9 +57,12 @@ def read_link_stream(spark: SparkSession, path: str, files_per_batch: int | None
     return reader.parquet(path)
 
 
-def ingest_link_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the ``link_lines`` table of ``folder`` through ingestion; return the adjacency table."""
-    base = scratch_path(spark, "link-stream")
+def ingest_link_table(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Stream the ``link_lines`` table of ``folder`` through ingestion; return the adjacency table.
+
+    Tables and progress are kept below ``base``, where a later call goes on; by default in a new folder.
+    """
+    base = base or scratch_path(spark, "link-stream")
     source = read_link_stream(spark, f"{folder.rstrip('/')}/link_lines*.parquet")
     for query in start_adjacency_ingest(
         source, f"{base}/adjacency", f"{base}/quarantine", f"{base}/checkpoints"

@@ -24,8 +24,10 @@ TITLE_LINE_SCHEMA = "file string, line_no bigint, value string"
 def _lines_before(spark: SparkSession, summary_path: str, batch_id: int) -> int:
     try:
         summary = spark.read.parquet(summary_path)
-    except AnalysisException:
-        return 0
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0  # no batch before this one
     total = summary.filter(F.col("batch_id") < batch_id).agg(F.sum("lines")).first()[0]
     return int(total or 0)
 
@@ -82,9 +84,12 @@ def read_titles_stream(spark: SparkSession, path: str, files_per_batch: int | No
     return reader.parquet(path)
 
 
-def ingest_title_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the ``title_lines`` table of ``folder``; return ``file``, ``line_no``, ``id``, ``title``."""
-    base = scratch_path(spark, "title-stream")
+def ingest_title_table(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Stream the ``title_lines`` table of ``folder``; return ``file``, ``line_no``, ``id``, ``title``.
+
+    Table and progress are kept below ``base``, where a later call goes on; by default in a new folder.
+    """
+    base = base or scratch_path(spark, "title-stream")
     query = start_titles_ingest(
         read_titles_stream(spark, f"{folder.rstrip('/')}/title_lines*.parquet"),
         f"{base}/titles",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from linkrank.operators.links import adjacency_read, classify_link_lines, link_line_validation
+from linkrank.operators.pages import suspicious_titles
 from tests.graphs import line_table
 
 VALID = {
@@ -72,3 +73,11 @@ def test_adjacency_and_quarantine_split_all_lines(spark):
     assert len(good) == len(VALID) + 1
     assert len(bad) == len(MALFORMED)
     assert {(r["file"], r["line_no"]) for r in good}.isdisjoint({(r["file"], r["line_no"]) for r in bad})
+
+
+def test_only_ascii_white_space_counts_and_line_ends_are_no_exception(spark):
+    # Lines and titles made up for the test; a carriage return or U+2028 stands where a pattern could end early.
+    bad = link_line_validation(line_table(spark, ["5\r: 6", "5: 6\r"])).collect()
+    assert [(r["line_no"], r["reason"]) for r in bad] == [(1, "bad_source")]
+    titles = spark.createDataFrame([(1, "\u2028"), (2, "A \u2028"), (3, "A ")], "id long, title string")
+    assert [(r["id"], r["issue"]) for r in suspicious_titles(titles).collect()] == [(3, "padded")]

@@ -148,3 +148,9 @@ def test_textbook_with_a_source_spanning_several_target_arrays(spark):
     assert sorted(got) == list(range(1, n + 1))
     for i in range(n):
         assert math.isclose(got[i + 1], expected[i], rel_tol=1e-6)
+
+
+def test_textbook_fails_when_its_steps_run_out(spark):
+    _, graph, n = small_graph(spark, 3, "1: 2; 2: 1 3")
+    with pytest.raises(RuntimeError):
+        pagerank_textbook(graph, n, max_steps=2)
