@@ -10,28 +10,27 @@ Semantics (N = number of title lines, graph lines as in ``graph_lines``):
 * Rank sent elsewhere is lost; nothing is renormalised. There is no
   convergence test: the step count is fixed (26 by default).
 
-Physical plan of the loop. The live set only shrinks, so an id outside the
-start set never becomes live and the edges into it can be dropped once,
-before the loop; the receivers of a step are then exactly the next live set,
-and a step is one join plus one aggregate. The edges are partitioned by
-source once and cached as arrays of targets (at most CHUNK per row), so the
-per-step join matches a few rows per source instead of one row per link, and
-the cache holds 8 bytes per link; the arrays are exploded after the join,
-inside the stage that pre-aggregates the sums. The state leaves each
-aggregate partitioned by id with the same partition count, so the join needs
-no exchange and each step shuffles only the map-side combined sums. Sources with very many links
-would make one task of that join a straggler; their edges are spread over
-all partitions instead and meet their (few, bounded) state rows through a
-broadcast. The state is checkpointed every few steps to cut the lineage.
+Physical plan of the loop. Links are never exploded before it: each line's
+target array is cut in place into slices of at most CHUNK ids, and the slices
+are partitioned by source once and cached. A step joins them with the state,
+explodes them inside the stage that pre-aggregates the sums, and shuffles only
+those sums. The sums arrive partitioned by id with the partition count of the
+slices, so the next join needs no exchange. Only lines of the start set are
+cached. An id outside it may receive but has nothing to send, so such ids are
+dropped where a state is saved or handed out, not in every step. Sources with
+very many links would make one task of the join a straggler; their slices are
+spread over all partitions instead and meet their (few, bounded) state rows
+through a broadcast. The state is checkpointed every few steps to cut the lineage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import islice
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank import DAMPING, STEPS
@@ -41,8 +40,7 @@ from linkrank.session import checkpoint_dir, shuffle_partitions
 HOT_SHARE = 0.25
 # ... and in any case more than this many edges.
 HOT_MIN_EDGES = 10_000
-# The cached edges hold the targets of one line (or one source, for pooled
-# edges) in arrays of at most about this many ids.
+# The cached edges hold the targets of a line in arrays of at most this many ids.
 CHUNK = 4096
 
 
@@ -132,46 +130,19 @@ class PreparedEdges:
     cold: DataFrame
     hot: DataFrame | None
     hot_sources: list[int]
-    cached: list[DataFrame] = field(default_factory=list)
 
     def release(self) -> None:
-        for df in self.cached:
-            df.unpersist()
+        self.cold.unpersist()
+        if self.hot is not None:
+            self.hot.unpersist()
 
 
-def prepare_edges(
-    graph: DataFrame,
-    live: DataFrame,
-    hot_threshold: int | None = None,
-    all_sources_live: bool = False,
-) -> PreparedEdges:
-    """Edges of live sources into live ids, laid out for the loop.
-
-    ``live`` (column ``id``) is the start set. Edges whose target is outside
-    it can never deliver rank that counts, so they are dropped here once.
-    ``all_sources_live`` says that every graph source is in ``live`` (the
-    uniform start), which makes filtering the sources unnecessary.
-    """
-    lines = graph if all_sources_live else graph.join(live.select("id"), "id", "left_semi")
-    hot_sources = find_hot_sources(lines, hot_threshold)
-    edges = line_chunk_edges(lines).join(
-        live.select(F.col("id").alias("dst")), "dst", "left_semi"
-    ).select("src", "dst", "weight", "_chunk")
-    return layout_edges(edges, hot_sources)
-
-
-def line_chunk_edges(lines: DataFrame) -> DataFrame:
-    """``src``, ``dst``, ``weight`` and ``_chunk``: a key for up to CHUNK targets of one line."""
-    return lines.select(
-        F.col("id").alias("src"),
-        (F.lit(1.0) / F.size("targets")).alias("weight"),
-        F.xxhash64("file", "line_no").alias("_line"),
-        F.posexplode("targets").alias("_pos", "dst"),
-    ).select(
-        "src",
-        "dst",
-        "weight",
-        F.struct("_line", F.floor(F.col("_pos") / F.lit(CHUNK)).alias("_part")).alias("_chunk"),
+def target_slices(lines: DataFrame, weight: Column) -> DataFrame:
+    """``src``, ``weight``, ``dsts``: the targets of each line, at most CHUNK a row, never exploded."""
+    starts = F.sequence(F.lit(1), F.size("targets"), F.lit(CHUNK))
+    slices = F.transform(starts, lambda start: F.slice("targets", start, CHUNK))
+    return lines.where(F.size("targets") > 0).select(
+        F.col("id").alias("src"), weight.alias("weight"), F.explode(slices).alias("dsts")
     )
 
 
@@ -197,65 +168,36 @@ def find_hot_sources(lines: DataFrame, hot_threshold: int | None = None) -> list
     ]
 
 
-def _target_arrays(edges: DataFrame) -> DataFrame:
-    """``src``, ``weight``, ``dsts``: the targets of each (src, weight, _chunk) key as an array.
-
-    Targets that share a source and a weight receive the same share of the
-    source's rank, so putting them in one array loses nothing. ``_chunk``
-    bounds the array length; the order within an array does not matter.
-    """
-    return (
-        edges.groupBy("src", "weight", "_chunk")
-        .agg(F.collect_list("dst").alias("dsts"))
-        .select("src", "weight", "dsts")
-    )
-
-
-def layout_edges(edges: DataFrame, hot_sources: list[int]) -> PreparedEdges:
-    """Cache ``src``, ``dst``, ``weight`` edges grouped by ``_chunk`` into target arrays.
+def layout_edges(slices: DataFrame, hot_sources: list[int]) -> PreparedEdges:
+    """Cache :func:`target_slices` rows for the per-step join.
 
-    The arrays of ordinary sources are hash partitioned by source, so they
-    are co-partitioned with the state for the per-step join (the grouping
-    runs inside that partitioning and adds no exchange). They are cached
-    sorted by source, so a sort-merge join sorts only the state side. Arrays of hot
-    sources are spread round-robin over all partitions, so no task holds a
-    whole hot source.
+    Slices of ordinary sources are hash partitioned by source, like the state
+    they meet in each step, and sorted, so a sort-merge join sorts only the
+    state side. Slices of hot sources are spread round-robin over all
+    partitions, so no task holds a whole hot source.
     """
-    parts = shuffle_partitions(edges.sparkSession)
-    cached: list[DataFrame] = []
+    parts = shuffle_partitions(slices.sparkSession)
     hot = None
-    cold_src = edges
+    cold = slices
     if hot_sources:
         is_hot = F.col("src").isin(hot_sources)
-        cold_src = edges.filter(~is_hot)
-        hot = (
-            _target_arrays(edges.filter(is_hot))
-            .repartition(parts)
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        hot.count()
-        cached.append(hot)
-    cold = (
-        _target_arrays(cold_src.repartition(parts, "src"))
-        .sortWithinPartitions("src")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    cold.count()
-    cached.append(cold)
-    return PreparedEdges(cold=cold, hot=hot, hot_sources=hot_sources, cached=cached)
+        hot = slices.where(is_hot).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+        cold = slices.where(~is_hot)
+    cold = cold.repartition(parts, "src").sortWithinPartitions("src")
+    return PreparedEdges(cold.persist(StorageLevel.MEMORY_AND_DISK), hot, hot_sources)
 
 
 def propagate(edges: PreparedEdges, state: DataFrame) -> DataFrame:
-    """Sum of rank received per id (``dst``, ``inbound``) for one step."""
+    """Sum of rank received per id (``id``, ``inbound``) for one step."""
     sending = state.withColumnRenamed("id", "src")
     contribution = (F.col("rank") * F.col("weight")).alias("c")
-    flows = edges.cold.join(sending, "src").select(F.explode("dsts").alias("dst"), contribution)
+    flows = edges.cold.join(sending, "src").select(F.explode("dsts").alias("id"), contribution)
     if edges.hot is not None:
         hot_state = F.broadcast(sending.filter(F.col("src").isin(edges.hot_sources)))
         flows = flows.unionByName(
-            edges.hot.join(hot_state, "src").select(F.explode("dsts").alias("dst"), contribution)
+            edges.hot.join(hot_state, "src").select(F.explode("dsts").alias("id"), contribution)
         )
-    return flows.groupBy("dst").agg(F.sum("c").alias("inbound"))
+    return flows.groupBy("id").agg(F.sum("c").alias("inbound"))
 
 
 @dataclass
@@ -270,14 +212,19 @@ class RankRun:
     checkpoint_every: int = 5
 
     def step(self, state: DataFrame) -> DataFrame:
-        inbound = propagate(self.edges, state)
-        return inbound.select(
-            F.col("dst").alias("id"),
-            (
-                F.lit(self.damping) * F.col("inbound")
-                + F.lit(teleport_share(self.damping, self.n))
-            ).alias("rank"),
-        )
+        """Ranks of all ids that receive something, also of ids outside the start set."""
+        return rank_taxation(propagate(self.edges, state), self.n, self.damping)
+
+    def moves(self) -> Iterator[DataFrame]:
+        """Yield the checkpointed state of every further step: ``id``, ``rank``, ``previous`` rank.
+
+        The live ids are the receivers that were live before the step, so each has a previous rank.
+        """
+        state = self.start
+        while True:
+            before = state.select("id", F.col("rank").alias("previous"))
+            state = self.step(state.select("id", "rank")).join(before, "id").checkpoint(eager=True)
+            yield state
 
     def states(self, steps: int, every: int | None = None) -> Iterator[tuple[int, DataFrame]]:
         """Yield ``(k, state)`` from the start step up to ``steps``.
@@ -291,9 +238,10 @@ class RankRun:
         yield self.start_step, state
         for k in range(self.start_step + 1, steps + 1):
             state = self.step(state)
+            live = rank_update(state, self.start)
             if (k - self.start_step) % every == 0 or k == steps:
-                state = state.checkpoint(eager=True)
-            yield k, state
+                live = state = live.checkpoint(eager=True)
+            yield k, live
 
     def final(self, steps: int) -> DataFrame:
         state = self.start
@@ -326,9 +274,9 @@ def start_run(
         state = start.select("id", "rank").join(graph.select("id"), "id", "left_semi")
     state = state.checkpoint(eager=True)
     if edges is None:
-        edges = prepare_edges(
-            graph, state.select("id"), hot_threshold, all_sources_live=start is None
-        )
+        lines = graph if start is None else rank_update(graph, state)
+        slices = target_slices(lines, F.lit(1.0) / F.size("targets"))
+        edges = layout_edges(slices, find_hot_sources(lines, hot_threshold))
     return RankRun(edges, n, damping, state, start_step, checkpoint_every)
 
 
@@ -374,32 +322,20 @@ def pagerank_converged(
 
     Stops after the first step k at which the live set is unchanged and every
     live rank moved by at most ``tolerance`` of its previous value, or after
-    ``max_steps``. The receivers of a step are live ids of the previous step,
-    so each new row takes its previous rank from the step's own plan; the
-    check is then one aggregate over the new, checkpointed state alone.
+    ``max_steps``. The check is one aggregate over the new, checkpointed state alone.
     """
     run = start_run(graph, n, damping, hot_threshold=hot_threshold)
-    previous = run.start
-    previous_count = previous.count()
+    state, live = run.start, run.start.count()
     steps = 0
-    for k in range(1, max_steps + 1):
-        state = (
-            run.step(previous)
-            .join(previous.select("id", F.col("rank").alias("_prev")), "id")
-            .checkpoint(eager=True)
-        )
+    for steps, state in enumerate(islice(run.moves(), max_steps), start=1):
+        moved = F.abs(F.col("rank") - F.col("previous"))
         stats = state.agg(
             F.count(F.lit(1)).alias("live"),
-            F.max(
-                F.abs(F.col("rank") - F.col("_prev")) - F.lit(tolerance) * F.abs(F.col("_prev"))
-            ).alias("excess"),
+            F.max(moved - F.lit(tolerance) * F.abs(F.col("previous"))).alias("excess"),
         ).first()
-        steps = k
-        settled = stats["live"] == previous_count and (
-            stats["excess"] is None or stats["excess"] <= 0.0
-        )
-        previous, previous_count = state.select("id", "rank"), stats["live"]
+        settled = stats["live"] == live and (stats["excess"] is None or stats["excess"] <= 0.0)
+        live = stats["live"]
         if settled:
             break
     run.edges.release()
-    return previous.select("id", "rank", F.lit(steps).alias("steps"))
+    return state.select("id", "rank", F.lit(steps).alias("steps"))

@@ -8,8 +8,9 @@ few result rows (one per step) come back.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank import STEPS
@@ -31,15 +32,17 @@ def traced_runs(
     steps: int = STEPS,
     hot_threshold: int | None = None,
 ) -> list[list[DataFrame]]:
-    """States 0..steps of one run per damping; the runs share one edge layout."""
+    """States 0..steps of one run per damping (``id``, ``rank``, ``previous``).
+
+    The runs share one edge layout. ``previous`` is the rank one step before, null at the start.
+    """
     edges = None
     runs = []
     for damping in dampings:
-        run = start_run(
-            graph, n, damping, checkpoint_every=1, hot_threshold=hot_threshold, edges=edges
-        )
+        run = start_run(graph, n, damping, hot_threshold=hot_threshold, edges=edges)
         edges = run.edges
-        runs.append([state for _, state in run.states(steps, every=1)])
+        start = run.start.withColumn("previous", F.lit(None).cast("double"))
+        runs.append([start, *islice(run.moves(), steps)])
     if edges is not None:
         edges.release()
     return runs
@@ -104,33 +107,43 @@ def rank_mass_by_step(graph: DataFrame, runs: dict[str, list[DataFrame]]) -> Dat
 
 
 def convergence_report(runs: dict[str, list[DataFrame]]) -> DataFrame:
-    """``variant``, ``step``, ``pages_left``, ``max_change``, ``total_change`` for steps 1..K."""
-    frames = []
-    for variant, states in runs.items():
-        for k in range(1, len(states)):
-            prev = states[k - 1].select("id", F.col("rank").alias("_prev"))
-            cur = states[k].select("id", F.col("rank").alias("_cur"))
-            change = F.abs(F.col("_cur") - F.col("_prev"))
-            frames.append(
-                prev.join(cur, "id", "left").agg(
-                    F.lit(variant).alias("variant"),
-                    F.lit(k).alias("step"),
-                    (F.count(F.lit(1)) - F.count("_cur")).alias("pages_left"),
-                    F.coalesce(F.max(change), F.lit(0.0)).alias("max_change"),
-                    F.coalesce(F.sum(change), F.lit(0.0)).alias("total_change"),
-                )
+    """``variant``, ``step``, ``pages_left``, ``max_change``, ``total_change`` for steps 1..K.
+
+    Each state carries the ranks before its step, so it is read once and joined with nothing;
+    the pages that left are the difference of two live counts.
+    """
+    change = F.abs(F.col("rank") - F.col("previous"))
+    per_step = _union(
+        [
+            state.agg(
+                F.lit(variant).alias("variant"),
+                F.lit(k).alias("step"),
+                F.count(F.lit(1)).alias("_live"),
+                F.coalesce(F.max(change), F.lit(0.0)).alias("max_change"),
+                F.coalesce(F.sum(change), F.lit(0.0)).alias("total_change"),
             )
-    return _union(frames)
+            for variant, states in runs.items()
+            for k, state in enumerate(states)
+        ]
+    )
+    before = F.lag("_live").over(Window.partitionBy("variant").orderBy("step"))
+    return (
+        per_step.withColumn("pages_left", before - F.col("_live"))
+        .where(F.col("step") > 0)
+        .select("variant", "step", "pages_left", "max_change", "total_change")
+    )
 
 
 def removed_pages(states: list[DataFrame], titles: DataFrame) -> DataFrame:
-    """Pages live at the start but not at the end: ``id``, ``title``, ``left_at``."""
-    left = _union(
-        [
-            states[k - 1].select("id").join(states[k].select("id"), "id", "left_anti")
-            .select("id", F.lit(k).alias("left_at"))
-            for k in range(1, len(states))
-        ]
+    """Pages live at the start but not at the end: ``id``, ``title``, ``left_at``.
+
+    A page that left never returns, so it left one step after the last state that holds it.
+    """
+    seen = _union([state.select("id", F.lit(k).alias("_step")) for k, state in enumerate(states)])
+    left = (
+        seen.groupBy("id")
+        .agg((F.max("_step") + F.lit(1)).alias("left_at"))
+        .where(F.col("left_at") < len(states))
     )
     return left.join(titles, "id").select("id", "title", "left_at")
 
