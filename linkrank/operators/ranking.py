@@ -104,3 +104,105 @@ def rank_quantiles_approx(
     return values.select(
         F.explode(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("_q").alias("rank"))).alias("z")
     ).select(F.col("z.p").alias("p"), F.col("z.rank").alias("rank"))
+
+
+def title_search_index(state: DataFrame, titles: DataFrame, k: int = 10) -> DataFrame:
+    """``word``, ``position``, ``id``, ``title``, ``rank``: per word the ``k`` best pages titled with it.
+
+    Words are runs of letters, combining marks and numbers, in lower case. Spark cuts each
+    partition to k rows per word before the shuffle, so a frequent word stays small.
+    """
+    words = F.regexp_extract_all("title", F.lit(r"([\p{L}\p{M}\p{N}]+)"), F.lit(1))
+    entries = state.join(titles, "id").select(
+        F.explode(F.array_distinct(F.transform(words, F.lower))).alias("word"), "id", "title", "rank"
+    )
+    place = F.row_number().over(Window.partitionBy("word").orderBy(*rank_order()))
+    return (
+        entries.withColumn("position", place)
+        .where(F.col("position") <= k)
+        .select("word", "position", "id", "title", "rank")
+    )
+
+
+def top_page_rank_sources(
+    graph: DataFrame, before: DataFrame, top: DataFrame, titles: DataFrame, k: int = 10
+) -> DataFrame:
+    """For each page of ``top`` the ``k`` pages that sent it the most rank in the last step.
+
+    ``before`` is the state before that step and ``top`` a short list as from :func:`top_k_pages`.
+    Returns ``position``, ``id``, ``source_position``, ``source_id``, ``source_title``, ``sent`` and
+    ``share``, the part of all that the page received. Only links into the list are ever exploded.
+    """
+    top = top.select("position", "id").checkpoint(eager=True)
+    ids = [row["id"] for row in top.select("id").collect()]
+    share_of_line = F.col("rank") / F.size("targets")
+    sent = (
+        graph.join(before.select("id", "rank"), "id")
+        .select(
+            F.col("id").alias("source_id"),
+            share_of_line.alias("_sent"),
+            F.explode(F.filter("targets", lambda t: t.isin(ids))).alias("id"),
+        )
+        .groupBy("id", "source_id")
+        .agg(F.sum("_sent").alias("sent"))
+        .checkpoint(eager=True)
+    )
+    received = sent.groupBy("id").agg(F.sum("sent").alias("_received"))
+    place = F.row_number().over(
+        Window.partitionBy("id").orderBy(*rank_order("sent", "source_id"))
+    )
+    return (
+        sent.withColumn("source_position", place)
+        .where(F.col("source_position") <= k)
+        .join(received, "id")
+        .join(top, "id")
+        .join(titles.select(F.col("id").alias("source_id"), F.col("title").alias("source_title")), "source_id")
+        .select(
+            "position",
+            "id",
+            "source_position",
+            "source_id",
+            "source_title",
+            "sent",
+            (F.col("sent") / F.col("_received")).alias("share"),
+        )
+    )
+
+
+def _title_places(ranks: DataFrame, prefix: str) -> DataFrame:
+    """Highest rank and place of each title; a place is 1 plus the number of titles ranked higher."""
+    best = ranks.groupBy("title").agg(F.max("rank").alias("rank"))
+    placed = with_positions(best, [F.col("rank").desc(), F.col("title").asc()])
+    places = placed.groupBy("rank").agg(F.min("position").alias("place"))
+    return placed.join(places, "rank").select(
+        "title", F.col("rank").alias(f"{prefix}_rank"), F.col("place").alias(f"{prefix}_place")
+    )
+
+
+def rank_change_between_runs(earlier: DataFrame, later: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` titles that rose and the ``k`` that fell most between two rankings.
+
+    Both hold ``title`` and ``rank``; titles match exactly, and those in one ranking only are not
+    listed. Returns ``direction`` (rose or fell), ``position``, ``title``, ranks, places, ``change``.
+    """
+    moves = (
+        _title_places(earlier, "old")
+        .join(_title_places(later, "new"), "title")
+        .withColumn("change", F.col("old_place") - F.col("new_place"))
+    )
+
+    def most(direction: str, rows: DataFrame, order: list) -> DataFrame:
+        return rows.orderBy(*order).limit(k).select(
+            F.lit(direction).alias("direction"),
+            F.row_number().over(Window.orderBy(*order)).alias("position"),
+            "title",
+            "old_rank",
+            "new_rank",
+            "old_place",
+            "new_place",
+            "change",
+        )
+
+    rose = most("rose", moves.where(F.col("change") > 0), [F.col("change").desc(), F.col("title").asc()])
+    fell = most("fell", moves.where(F.col("change") < 0), [F.col("change").asc(), F.col("title").asc()])
+    return rose.unionByName(fell)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from linkrank import DAMPING, STEPS
 from linkrank.operators import graph as g
 from linkrank.operators import pagerank as pr
-from linkrank.operators import pages, ranking, trace
+from linkrank.operators import pages, ranking, title_links, trace
+from linkrank.operators.hubs import hubs_and_authorities as _hubs_and_authorities
 from linkrank.operators.links import (
     adjacency_from_classified,
     classify_link_lines,
@@ -34,7 +35,13 @@ from linkrank.operators.state import (
 from linkrank.operators.textbook import pagerank_textbook as _pagerank_textbook
 from linkrank.plans.job import restart_lines, snapshot_states
 from linkrank.session import in_partitions, scratch_path
-from linkrank.sources.tables import read_link_lines, read_rank_state, read_title_lines
+from linkrank.sources.tables import (
+    read_link_lines,
+    read_rank_state,
+    read_saved_rankings,
+    read_title_lines,
+    read_title_links,
+)
 from linkrank.sources.text import parse_ranking_lines, read_ranking_lines, write_ranking_text
 
 
@@ -271,6 +278,20 @@ def pagerank_textbook(spark: SparkSession, folder: str) -> DataFrame:
     return _pagerank_textbook(inputs.graph, inputs.n)
 
 
+def pagerank_personalized(
+    spark: SparkSession, folder: str, title_ending: str = "film)"
+) -> DataFrame:
+    """Textbook PageRank that teleports only to pages whose title ends in ``title_ending``."""
+    inputs = Inputs(spark, folder)
+    topic = inputs.titles.where(F.col("title").endswith(title_ending))
+    return _pagerank_textbook(inputs.graph, inputs.n, topic=topic)
+
+
+def hubs_and_authorities(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    return _hubs_and_authorities(inputs.edges, inputs.n)
+
+
 def _saved_step(spark: SparkSession, folder: str, variant: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     start, _ = saved_start(_rank_state_latest(inputs.rank_state), variant)
@@ -347,6 +368,51 @@ def rank_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.rank_quantiles_approx(Inputs(spark, folder).taxed)
 
 
+def title_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    return ranking.title_search_index(inputs.taxed, inputs.titles)
+
+
+def top_page_rank_sources(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    run = pr.start_run(inputs.graph, inputs.n)
+    before = state = run.start
+    for step, state in run.states(STEPS):
+        if step == STEPS - 1:
+            before = state
+    run.edges.release()
+    top = ranking.top_k_pages(state, inputs.titles, 100)
+    return ranking.top_page_rank_sources(inputs.graph, before, top, inputs.titles)
+
+
+def rank_change_between_runs(
+    spark: SparkSession, folder: str, earlier: str = "2026-02-01", later: str = "2026-03-01"
+) -> DataFrame:
+    saved = read_saved_rankings(spark, folder).select("run", F.col("value").alias("line"))
+    ranks = parse_ranking_lines(saved)
+    return ranking.rank_change_between_runs(
+        ranks.where(F.col("run") == earlier), ranks.where(F.col("run") == later)
+    )
+
+
+# --- links that name their targets by title ------------------------------------------
+
+
+def title_link_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    return title_links.title_link_resolution(
+        read_title_links(spark, folder), Inputs(spark, folder).titles
+    )
+
+
+def link_file_from_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the link file to a new folder and returns its lines with their source."""
+    out = scratch_path(spark, "title-links")
+    title_links.write_link_file(title_link_resolution(spark, folder), out)
+    return spark.read.text(f"{out}/{title_links.LINK_FILE}").select(
+        F.substring_index("value", ":", 1).cast("bigint").alias("src"), "value"
+    )
+
+
 # --- per-step traces -------------------------------------------------------------
 
 

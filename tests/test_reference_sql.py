@@ -11,7 +11,7 @@ from linkrank.plans import catalog
 from tests.compare import assert_same_rows
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "linkrank" / "sql"
-TABLES = ("title_lines", "link_lines", "rank_state")
+TABLES = ("title_lines", "link_lines", "rank_state", "title_links", "saved_rankings")
 
 
 @pytest.fixture(scope="module")
