@@ -12,8 +12,12 @@ as the sets overlap (O. Ertl, SetSketch: Filling the Gap between MinHash and Hyp
 3. Inside a cluster the similarity of each pair is first judged from both sketches and set sizes
    together, by likelihood; pairs that may reach the threshold are then verified on full sets.
 4. Verified links are joined to components. Per cluster and task only links that merge two
-   components are returned, never all pairs. Large clusters are cut into blocks; each task
-   compares two blocks.
+   components are returned, never all pairs.
+
+A large cluster is cut into blocks. Each block is first compared in itself and with a small sample of
+the cluster, which joins the copies of one text at a cost that grows with their number, not its
+square. Documents already joined need no further comparison, so only blocks that hold different
+components are then compared with each other, and no link between components is lost.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.components import components
@@ -37,6 +41,8 @@ BASE, RATE = 1.001, 20.0
 DOUBT = 14.0
 #: A block of a cluster holds about this many shingles, each document counting DOCUMENT_COST more.
 BLOCK_SHINGLES, DOCUMENT_COST = 1_200_000, 1_000
+#: The sample that all blocks of a cluster are compared with has about this share of a block.
+SAMPLE = 0.25
 
 _FACTORS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**64, REGISTERS, dtype=np.uint64) | np.uint64(1)
 
@@ -174,7 +180,58 @@ def _verified(words: int, percent: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _weight() -> Column:
+    return F.sum(F.col("n_shingles") + DOCUMENT_COST)
+
+
+def _task(of: Column | str, x: Column | int, y: Column | int) -> Column:
+    whole = lambda value: (F.lit(value) if isinstance(value, int) else value).cast("long")
+    return F.struct(F.col(of).alias("of") if isinstance(of, str) else of.alias("of"), whole(x).alias("x"), whole(y).alias("y"))
+
+
+def _first_tasks(members: DataFrame, sizes: DataFrame, block_shingles: int) -> DataFrame:
+    """Deal small clusters out whole, several to a task, and large ones in blocks, each with the cluster's sample."""
+    bins = max(1, int((members.agg(_weight()).first()[0] or 0) / block_shingles))
+    draw = F.xxhash64("rep", "set_key")
+    every = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: _task("cluster", k, k))
+    block = F.pmod(draw, F.col("blocks"))
+    sampled = F.pmod(F.xxhash64(draw), F.ceil(F.col("blocks") / SAMPLE)) == 0
+    alone = F.array(_task(F.pmod(F.xxhash64("cluster"), F.lit(bins)), -1, -1))
+    tasks = F.when(F.col("blocks") == 1, alone).when(sampled, every).otherwise(F.array(_task("cluster", block, block)))
+    return members.join(sizes, "cluster").withColumn("task", F.explode(tasks))
+
+
+def _remaining_tasks(large: DataFrame, block_shingles: int) -> DataFrame:
+    """Pairs of blocks for documents of large clusters that still have several components, in column ``part``.
+
+    A component of an eighth of a block or more has blocks of its own, which are not compared with
+    each other. Smaller ones share blocks, which are compared with all blocks.
+    """
+    parts = large.groupBy("cluster", "part").agg(_weight().alias("weight"))
+    parts = parts.withColumn("own", F.when(F.col("weight") >= block_shingles / 8, F.ceil(F.col("weight") / block_shingles)).otherwise(0))
+    small = F.sum(F.when(F.col("own") == 0, F.col("weight")).otherwise(0))
+    totals = parts.groupBy("cluster").agg(F.ceil(small / block_shingles).alias("shared"), F.sum("own").alias("owned"), F.count("*").alias("parts"))
+    owners = parts.where("own > 0").withColumn("upto", F.sum("own").over(Window.partitionBy("cluster").orderBy("part")))
+    owners = owners.select("cluster", "part", "own", (F.col("upto") - F.col("own")).alias("before"))
+    rows = large.join(totals.where("parts > 1"), "cluster").join(owners, ["cluster", "part"], "left")
+    owned = F.col("own").isNotNull()
+    rows = rows.withColumn("total", F.col("shared") + F.col("owned"))
+    rows = rows.withColumn("from", F.when(owned, F.col("shared") + F.col("before")).otherwise(F.pmod(F.xxhash64("part"), F.col("shared"))))
+    rows = rows.withColumn("to", F.when(owned, F.col("from") + F.col("own")).when(F.col("total") > 1, F.col("from") + 1).otherwise(F.col("from")))
+    rows = rows.withColumn("block", F.when(owned, F.col("from") + F.pmod(F.xxhash64("rep", "set_key"), F.col("own"))).otherwise(F.col("from")))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("total") - 1), lambda k: (k < F.col("from")) | (k >= F.col("to")))
+    return rows.withColumn("task", F.explode(F.transform(others, lambda k: _task("cluster", F.least(k, "block"), F.greatest(k, "block")))))
+
+
+def near_duplicates(
+    docs: DataFrame,
+    *,
+    words: int = 5,
+    percent: int = 80,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    block_shingles: int = BLOCK_SHINGLES,
+) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles have a Jaccard similarity of ``percent`` or more.
 
     Returns one row per row of ``docs``: the id, n_shingles, component_id (the smallest id that
@@ -182,6 +239,7 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80, id_co
     columns may have any names. Null and empty texts and texts without words have no shingle and
     are linked with nothing. Rows that share an id are one document: a link of one is a link of
     all. Rows without an id are linked with nothing and kept, with a null component.
+    ``block_shingles`` sets how much one task compares at a time; it doesn't change the result.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketched = saved(docs.mapInArrow(_sketches(words), "id long, n_shingles long, set_key binary, sketch binary"))
@@ -196,17 +254,18 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80, id_co
     clusters = clusters.unionByName(clusters.select(F.col("component").alias("node"), "component").distinct())
 
     members = saved(clusters.join(classes, F.col("node") == F.col("rep")).select("rep", F.col("component").alias("cluster"), "set_key", "sketch", "n_shingles"))
-    weight = F.sum(F.col("n_shingles") + DOCUMENT_COST)
-    sizes = members.groupBy("cluster").agg(F.ceil(weight / BLOCK_SHINGLES).alias("blocks"))
-    bins = max(1, int((members.agg(weight).first()[0] or 0) / BLOCK_SHINGLES))
-    block = F.pmod(F.xxhash64("id", "set_key"), F.col("blocks"))
-    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: k != F.col("block"))
-    pairs = F.transform(others, lambda k: F.struct(F.col("cluster").alias("of"), F.least(k, "block").alias("x"), F.greatest(k, "block").alias("y")))
-    alone = F.array(F.struct(F.pmod(F.xxhash64("cluster"), F.lit(bins)).alias("of"), F.lit(-1).cast("long").alias("x"), F.lit(-1).cast("long").alias("y")))
-    texts = docs.join(members.withColumnRenamed("rep", "id"), "id").join(sizes, "cluster")
-    tasks = texts.withColumn("block", block).withColumn("task", F.explode(F.when(F.col("blocks") > 1, pairs).otherwise(alone)))
-    links = tasks.select("task", "id", "cluster", "n_shingles", "sketch", "text").groupBy("task").applyInArrow(_verified(words, percent), "a long, b long")
-    merged = components(links)
+    sizes = saved(members.groupBy("cluster").agg(F.ceil(_weight() / block_shingles).alias("blocks")))
+
+    def verified(tasks: DataFrame) -> DataFrame:
+        texts = docs.join(tasks.select("task", F.col("rep").alias("id"), "cluster", "n_shingles", "sketch"), "id")
+        return texts.select("task", "id", "cluster", "n_shingles", "sketch", "text").groupBy("task").applyInArrow(_verified(words, percent), "a long, b long")
+
+    merged = components(verified(_first_tasks(members, sizes, block_shingles)))
+    large = members.join(sizes.where("blocks > 1").select("cluster"), "cluster").join(merged, F.col("rep") == F.col("node"), "left")
+    large = large.withColumn("part", F.coalesce("component", "rep")).drop("node", "component")
+    if not sizes.where("blocks > 1").isEmpty():
+        between = verified(_remaining_tasks(large, block_shingles))
+        merged = components(between.unionByName(merged.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
     of_class = classes.join(merged, F.col("rep") == F.col("node"), "left").select("set_key", F.coalesce("component", "rep").alias("component"))
     return (

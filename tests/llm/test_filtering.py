@@ -94,7 +94,8 @@ def test_components_equal_a_plain_search(spark):
     assert got == {n: c for n, c in want.items() if n != c}
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("block_shingles", [1_200_000, 12_000])
+def test_near_duplicates_equal_brute_force(spark, block_shingles):
     draw, rows = random.Random(11), []
     for group in range(12):
         base = prose(draw.choice([6, 60, 200]), group)
@@ -112,7 +113,7 @@ def test_near_duplicates_equal_brute_force(spark):
     ids = [i for i in sets if sets[i]]
     links = [(a, b) for a in ids for b in ids if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
     want = grouped(links, sets)
-    found = near_duplicates(spark.createDataFrame(rows, SCHEMA), words=3, percent=85).collect()
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA), words=3, percent=85, block_shingles=block_shingles).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in found if r["doc_id"] is not None} == {
         i: (len(sets[i]), want[i], want[i] == i) for i in sets
     }
@@ -120,6 +121,29 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_a_large_cluster_is_grouped_like_by_brute_force(spark):
+    """Many near copies of one text, and others that lie on both sides of the threshold: one cluster, several components."""
+    draw, base = random.Random(3), prose(150, 77)
+    texts = []
+    for _ in range(150):
+        words = list(base)
+        words[draw.randrange(150)] = f"new{draw.random()}"
+        texts.append(words)
+    for _ in range(60):
+        words = list(texts[-1])
+        for _ in range(draw.choice([1, 5, 9])):
+            words[draw.randrange(150)] = f"new{draw.random()}"
+        texts.append(words)
+    sets = {i: {tuple(words[k : k + 3]) for k in range(148)} for i, words in enumerate(texts)}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    want = grouped(links, sets)
+    assert 1 < len(set(want.values())) < 60
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], SCHEMA)
+    for block_shingles in (5_000, 20_000):
+        found = near_duplicates(table, words=3, percent=85, block_shingles=block_shingles).collect()
+        assert {r["doc_id"]: r["component_id"] for r in found} == want
+
+
 def test_shingles_do_not_depend_on_what_lies_beside_a_text():
     import pyarrow as pa
 
