@@ -158,7 +158,8 @@ def _verified(words: int, percent: int):
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("cluster", "ascending"), ("id", "ascending")]).combine_chunks()
+        # Sampled documents first: links then lead to one of these, which all blocks of a cluster share.
+        table = table.sort_by([("cluster", "ascending"), ("sampled", "descending"), ("id", "ascending")]).combine_chunks()
         ids, clusters = table["id"].to_numpy(), table["cluster"].to_numpy()
         cuts = np.flatnonzero(np.concatenate(([True], clusters[1:] != clusters[:-1], [True])))
         a, b = [], []
@@ -189,23 +190,23 @@ def _task(of: Column | str, x: Column | int, y: Column | int) -> Column:
     return F.struct(F.col(of).alias("of") if isinstance(of, str) else of.alias("of"), whole(x).alias("x"), whole(y).alias("y"))
 
 
-def _first_tasks(members: DataFrame, sizes: DataFrame, block_shingles: int) -> DataFrame:
+def _first_tasks(texts: DataFrame, sizes: DataFrame, block_shingles: int) -> DataFrame:
     """Deal small clusters out whole, several to a task, and large ones in blocks, each with the cluster's sample."""
-    bins = max(1, int((members.agg(_weight()).first()[0] or 0) / block_shingles))
-    draw = F.xxhash64("rep", "set_key")
+    bins = max(1, int((texts.agg(_weight()).first()[0] or 0) / block_shingles))
+    draw = F.xxhash64("id", "set_key")
     every = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: _task("cluster", k, k))
     block = F.pmod(draw, F.col("blocks"))
-    sampled = F.pmod(F.xxhash64(draw), F.ceil(F.col("blocks") / SAMPLE)) == 0
+    sampled = (F.col("blocks") > 1) & (F.pmod(F.xxhash64(draw), F.ceil(F.col("blocks") / SAMPLE)) == 0)
     alone = F.array(_task(F.pmod(F.xxhash64("cluster"), F.lit(bins)), -1, -1))
-    tasks = F.when(F.col("blocks") == 1, alone).when(sampled, every).otherwise(F.array(_task("cluster", block, block)))
-    return members.join(sizes, "cluster").withColumn("task", F.explode(tasks))
+    tasks = F.when(F.col("blocks") == 1, alone).when(F.col("sampled"), every).otherwise(F.array(_task("cluster", block, block)))
+    return texts.join(sizes, "cluster").withColumn("sampled", sampled).withColumn("task", F.explode(tasks))
 
 
 def _remaining_tasks(large: DataFrame, block_shingles: int) -> DataFrame:
-    """Pairs of blocks for documents of large clusters that still have several components, in column ``part``.
+    """Pairs of blocks for documents of large clusters in which not all are known to be connected.
 
-    A component of an eighth of a block or more has blocks of its own, which are not compared with
-    each other. Smaller ones share blocks, which are compared with all blocks.
+    Those that are have the same ``part``. A part of an eighth of a block or more has blocks of its
+    own, which are not compared with each other. Smaller ones share blocks, which are compared with all.
     """
     parts = large.groupBy("cluster", "part").agg(_weight().alias("weight"))
     parts = parts.withColumn("own", F.when(F.col("weight") >= block_shingles / 8, F.ceil(F.col("weight") / block_shingles)).otherwise(0))
@@ -218,9 +219,9 @@ def _remaining_tasks(large: DataFrame, block_shingles: int) -> DataFrame:
     rows = rows.withColumn("total", F.col("shared") + F.col("owned"))
     rows = rows.withColumn("from", F.when(owned, F.col("shared") + F.col("before")).otherwise(F.pmod(F.xxhash64("part"), F.col("shared"))))
     rows = rows.withColumn("to", F.when(owned, F.col("from") + F.col("own")).when(F.col("total") > 1, F.col("from") + 1).otherwise(F.col("from")))
-    rows = rows.withColumn("block", F.when(owned, F.col("from") + F.pmod(F.xxhash64("rep", "set_key"), F.col("own"))).otherwise(F.col("from")))
+    rows = rows.withColumn("block", F.when(owned, F.col("from") + F.pmod(F.xxhash64("id", "set_key"), F.col("own"))).otherwise(F.col("from")))
     others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("total") - 1), lambda k: (k < F.col("from")) | (k >= F.col("to")))
-    return rows.withColumn("task", F.explode(F.transform(others, lambda k: _task("cluster", F.least(k, "block"), F.greatest(k, "block")))))
+    return rows.withColumn("sampled", F.lit(False)).withColumn("task", F.explode(F.transform(others, lambda k: _task("cluster", F.least(k, "block"), F.greatest(k, "block")))))
 
 
 def near_duplicates(
@@ -255,17 +256,20 @@ def near_duplicates(
 
     members = saved(clusters.join(classes, F.col("node") == F.col("rep")).select("rep", F.col("component").alias("cluster"), "set_key", "sketch", "n_shingles"))
     sizes = saved(members.groupBy("cluster").agg(F.ceil(_weight() / block_shingles).alias("blocks")))
+    texts = saved(docs.join(members.withColumnRenamed("rep", "id"), "id"))
 
     def verified(tasks: DataFrame) -> DataFrame:
-        texts = docs.join(tasks.select("task", F.col("rep").alias("id"), "cluster", "n_shingles", "sketch"), "id")
-        return texts.select("task", "id", "cluster", "n_shingles", "sketch", "text").groupBy("task").applyInArrow(_verified(words, percent), "a long, b long")
+        tasks = tasks.select("task", "id", "cluster", "sampled", "n_shingles", "sketch", "text")
+        return tasks.groupBy("task").applyInArrow(_verified(words, percent), "a long, b long")
 
-    merged = components(verified(_first_tasks(members, sizes, block_shingles)))
-    large = members.join(sizes.where("blocks > 1").select("cluster"), "cluster").join(merged, F.col("rep") == F.col("node"), "left")
-    large = large.withColumn("part", F.coalesce("component", "rep")).drop("node", "component")
+    links = verified(_first_tasks(texts, sizes, block_shingles))
     if not sizes.where("blocks > 1").isEmpty():
-        between = verified(_remaining_tasks(large, block_shingles))
-        merged = components(between.unionByName(merged.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+        links = saved(links)
+        known = links.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("part"))
+        large = texts.join(sizes.where("blocks > 1").select("cluster"), "cluster").join(known, "id", "left")
+        large = large.withColumn("part", F.coalesce("part", "id"))
+        links = links.unionByName(verified(_remaining_tasks(large, block_shingles)))
+    merged = components(links)
 
     of_class = classes.join(merged, F.col("rep") == F.col("node"), "left").select("set_key", F.coalesce("component", "rep").alias("component"))
     return (
