@@ -28,7 +28,7 @@ def _staying(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are more likely good than bad by the votes of all quality rules."""
-    return good_documents(docs)
+    return good_documents(docs, source_col="source")
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

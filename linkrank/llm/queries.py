@@ -39,10 +39,12 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     Documents of under ten words, or with over a fifth of their words in repeated passages, fail outright.
     """
-    measures = saved(quality.measured(documents(spark, folder).select("doc_id", "text"), "m").drop("text"))
-    probability = quality.probability(quality.votes("m"), quality.fit(measures, "m"))
+    measures = saved(quality.measured(documents(spark, folder).select("doc_id", "text", "source"), "m").drop("text"))
+    counts = quality.counted(measures, "m", F.col("source"))
+    silenced = quality.misfires(counts)
+    probability = quality.probability(quality.heard(quality.votes("m"), F.col("silent")), quality.fit(counts, silenced))
     failed = F.expr("m.n_words < 10 or 100 * m.n_repeat_words > 20 * m.n_words")
-    return measures.select(
+    return measures.join(silenced, "source", "left").select(
         "doc_id",
         *(f"m.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
         failed.alias("base_failed"),

@@ -56,6 +56,20 @@ def test_votes_separate_junk_and_keep_other_columns(spark):
     assert quality.good_documents(table.limit(0)).count() == 0
 
 
+def test_clean_text_stays_where_one_rule_misfires(spark):
+    # All texts are made up for the test.
+    draw = random.Random(4)
+    unspaced = ["".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(400)) + "。" for _ in range(150)]
+    code = ["".join(f"std::vector<int> {w} = *{w}->next(&{w});\n" for w in prose(30, k)) for k in range(150)]
+    priced = [" ".join(f"{w} $" if at % 3 else w for at, w in enumerate(prose(80, k))) for k in range(200, 350)]
+    mixed = [" ".join(prose(80, k)) for k in range(400, 800)]
+    junk = [" ".join(f"{w}###" for w in prose(80, k)) for k in range(800, 840)]
+    groups = {"unspaced": (unspaced, None), "code": (code, None), "priced": (priced, "shop"), "mixed": (mixed, "web"), "junk": (junk, "web")}
+    rows = [(group, text, source) for group, (texts, source) in groups.items() for text in texts]
+    kept = quality.good_documents(spark.createDataFrame(rows, "kind string, text string, source string"), source_col="source")
+    assert Counter(r["kind"] for r in kept.collect()) == {"unspaced": 150, "code": 150, "priced": 150, "mixed": 400}
+
+
 def test_exact_duplicates_equal_the_sql(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     got = queries.exact_duplicate_documents(spark, folder)
