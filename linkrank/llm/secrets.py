@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,11 +17,17 @@ ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-#: Words after which a secret may stand, within REACH characters.
+#: Words beside which a secret may stand, within REACH characters.
 SENSITIVE = r"(?i:passw|passphrase|secret|token|credential|api.?key|access.?key|private.?key|auth|bearer|login)"
 CONTEXT = re.compile(SENSITIVE)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.~-]{12,}")
 REACH, BEFORE = 80, 400
+#: Strings follow each other directly if at most so many characters, none a letter or digit, are between them.
+GAP = 40
+#: Strings of one length, at least this, on lines that follow each other are one wrapped value.
+WRAPPED = 32
+#: The shorter last line of a wrapped value.
+LAST = re.compile(r"[^A-Za-z0-9+/=\n]*\n[^A-Za-z0-9+/=\n]*([A-Za-z0-9+/]+={0,2})(?![^\s\"',;\\])")
 #: A candidate is reported if it adds at least this many compressed bytes per character.
 NOVELTY = 0.7
 #: Identifiers and values that often stand in code near sensitive words and are no secrets.
@@ -57,18 +64,70 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def novel_spans(text: str, known: list[tuple[int, int, str]], novelty: Novelty) -> list[tuple[int, int, str]]:
-    """Further strings with letters and digits near sensitive words that don't compress and overlap no known span."""
+    """Further strings with letters and digits that don't compress and overlap no known span.
+
+    They stand on either side of a sensitive word, or directly beside a string that is reported. A value
+    wrapped over several lines is reported to both its ends.
+    """
     found: dict[int, tuple[int, int, str]] = {}
-    for near in CONTEXT.finditer(text):
-        for m in CANDIDATE.finditer(text, near.end(), near.end() + REACH):
+
+    def fits(start: int, end: int) -> bool:
+        value = text[start:end]
+        if value.isalpha() or not re.search(r"\d", value) or not re.search("[A-Za-z]", value):
+            return False
+        return novelty(text[max(0, start - BEFORE) : start], value) >= NOVELTY * len(value)
+
+    strings = [m.span() for m in CANDIDATE.finditer(text)]
+    starts = [a for a, _ in strings]
+    reported = set()
+    for a, b, _ in known:
+        at = max(0, bisect_right(starts, a) - 1)
+        while at < len(strings) and starts[at] < b:
+            if strings[at][1] > a:
+                reported.add(at)
+            at += 1
+    words = [m.span() for m in CONTEXT.finditer(text)]
+    for _, after in words:
+        for m in CANDIDATE.finditer(text, after, after + REACH):
             end = CANDIDATE.match(text, m.start()).end()  # the string may reach further
-            value = text[m.start() : end]
-            if m.start() in found or value.isalpha() or not re.search(r"\d", value) or not re.search("[A-Za-z]", value):
+            if m.start() in found or any(a < end and m.start() < b for a, b, _ in known):
                 continue
-            if any(a < end and m.start() < b for a, b, _ in known):
-                continue
-            if novelty(text[max(0, m.start() - BEFORE) : m.start()], value) >= NOVELTY * len(value):
+            if fits(m.start(), end):
                 found[m.start()] = (m.start(), end, "novel")
+                reported.add(bisect_right(starts, m.start()) - 1)
+    tried = set()
+    for before, _ in words:
+        at = bisect_right(starts, before - 1) - 1
+        while at >= 0 and strings[at][1] > before - REACH:
+            start, end = strings[at][0], min(strings[at][1], before)
+            if at not in reported and at not in tried and end - start >= 12 and fits(start, end):
+                found[start] = (start, end, "novel")
+                reported.add(at)
+            tried.add(at)
+            at -= 1
+
+    waiting, lines = list(reported), set()
+    while waiting:
+        at = waiting.pop()
+        for other in (at - 1, at + 1):
+            if not 0 <= other < len(strings):
+                continue
+            (_, end), (start, _) = sorted((strings[at], strings[other]))
+            if start - end > GAP or any(map(str.isalnum, text[end:start])):
+                continue
+            size = strings[at][1] - strings[at][0]
+            wrapped = size >= WRAPPED and size == strings[other][1] - strings[other][0] and "\n" in text[end:start]
+            if wrapped:
+                lines |= {at, other}
+            if other not in reported and (wrapped or fits(*strings[other])):
+                found[strings[other][0]] = (*strings[other], "novel")
+                reported.add(other)
+                waiting.append(other)
+    for at in lines:
+        last = LAST.match(text, strings[at][1])
+        # Encoded bytes come in groups of four characters.
+        if at + 1 not in reported and last and len(last[1]) % 4 == 0 and len(last[1]) < strings[at][1] - strings[at][0]:
+            found[last.start(1)] = (*last.span(1), "novel")
     return list(found.values())
 
 
