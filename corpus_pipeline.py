@@ -7,6 +7,8 @@ stopped driver costs one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +22,21 @@ from linkrank.llm.storage import documents, saved
 from linkrank.llm.tokens import pieces
 
 
-def _staying(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ids are kept, or that have no id and were kept."""
-    ids = found.where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+def _staying(docs: DataFrame, grouped: Callable[..., DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``grouped`` keeps, each decided by itself.
+
+    Where ids are missing or repeated, rows get keys in the order of their ids, those without an id last.
+    The keys are saved with the rows, so they stay the same however often the rows are read.
+    """
+    key = "doc_id"
+    if not docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        while key in docs.columns:
+            key += "_"
+        ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+        docs = saved(ordered.withColumn(key, F.monotonically_increasing_id()))
+    kept = grouped(docs, id_col=key).where("kept").select(key)
+    rows = docs.join(kept, key, "left_semi")
+    return rows if key == "doc_id" else rows.drop(key)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,12 +46,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each text; texts that differ in the case of A-Z are the same."""
-    return _staying(docs, exact_duplicates(docs))
+    return _staying(docs, exact_duplicates)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares 80% of its five-word shingles."""
-    return _staying(docs, near_duplicates(docs))
+    return _staying(docs, near_duplicates)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
