@@ -10,7 +10,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: The dictionaries are made from at most so many labelled texts of each language, none of more characters than this.
+#: The dictionaries are made from at most so many different labelled texts of each language, and so many characters from the middle of each.
 SAMPLE_ROWS, SAMPLE_CHARS = 200, 4_000
 #: Long texts are compressed in blocks of this many bytes, as later text would else be found in earlier text.
 BLOCK = 2_000
@@ -24,11 +24,17 @@ NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def dictionaries(labelled: DataFrame, *, text_col: str = "text", lang_col: str = "lang", seed: int = 0) -> dict[str, bytes]:
-    """One raw-content dictionary for each language, from a bounded sample drawn by a seeded hash of the text."""
+    """One raw-content dictionary for each language, from a bounded sample drawn by a seeded hash of the text.
+
+    Equal texts count once. The hashes are drawn first, so only texts of the sample are moved between machines.
+    """
     texts = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    texts = texts.where(F.col("lang").isNotNull() & F.length("text").between(1, SAMPLE_CHARS))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "text"))
-    sample = texts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAMPLE_ROWS)
+    texts = texts.where(F.col("lang").isNotNull() & (F.length("text") > 0)).withColumn("draw", F.xxhash64(F.lit(seed), "text"))
+    order = Window.partitionBy("lang").orderBy("draw")
+    drawn = texts.select("lang", "draw").distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAMPLE_ROWS)
+    middle = F.greatest(F.lit(0), F.length("text") - SAMPLE_CHARS)
+    excerpt = F.substring("text", F.shiftright(middle, 1) + 1, F.lit(SAMPLE_CHARS))
+    sample = texts.join(F.broadcast(drawn), ["lang", "draw"]).groupBy("lang", "rank").agg(F.min(excerpt).alias("text"))
     parts: dict[str, list[str]] = {}
     for row in sorted(sample.collect(), key=lambda r: (r["lang"], r["rank"])):
         parts.setdefault(row["lang"], []).append(row["text"])
