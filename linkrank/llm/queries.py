@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import languages, mixing, quality, urls
+from linkrank.llm import filter_audit, languages, mixing, preferences, quality, urls
+from linkrank.llm.alignment import aligned
 from linkrank.llm.exact_duplicates import exact_duplicates
 from linkrank.llm.near_duplicates import near_duplicates
 from linkrank.llm.packing import packed
@@ -18,7 +19,8 @@ from linkrank.llm.tokens import pieces
 
 #: Vocabulary file for packing, looked up in the folder that TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
-
+#: Files of the two tokenizers that are aligned, in the same folder.
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 #: Rules for urls: host, path, verdict.
 URL_RULES = [
@@ -30,8 +32,13 @@ URL_RULES = [
 ]
 
 
-def vocabulary_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(name: str = VOCABULARY) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def held_out() -> Column:
+    """A quarter of all documents, by their ids, from which nothing is learned."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,13 +125,54 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 def languages_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, learned from three quarters of them; the rest is held out for measuring."""
     docs = documents(spark, folder)
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    known = languages.dictionaries(docs.where(~held_out))
+    known = languages.dictionaries(docs.where(~held_out()))
     found = languages.identified(docs, known)
-    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "reliable")
+    return found.select("doc_id", held_out().alias("held_out"), F.col("lang").alias("lang_pred"), "score", "reliable")
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The rule and verdict for the url of each page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return urls.judged(spark.read.parquet(f"{folder}/pages.parquet"), rules)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How good each document is, learned from the labels of three quarters of them; the rest is held out for measuring."""
+    docs = documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    found = preferences.scored(docs, preferences.learned(docs, labels.where(~held_out())))
+    return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= preferences.BORDER).cast("int").alias("predicted"))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer match in each document."""
+    found, _ = aligned(documents(spark, folder), vocabulary_path(BYTE_TOKENIZER), vocabulary_path(PIECE_TOKENIZER))
+    return found
+
+
+def audited_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each language, in all orders in which they could run.
+
+    A: under 100 words; B: under 80% of the words differ; C: over 10% capitals; D: has a symbol;
+    E: has the text of a document with a smaller id.
+    """
+    text = F.coalesce("text", F.lit(""))
+    rows = documents(spark, folder).select("doc_id", "lang", text.alias("text"), F.array_remove(F.split(text, quality.SPACE), "").alias("words"))
+    n_words = F.size("words")
+    capitals = F.length("text") - F.length(F.regexp_replace("text", "[A-Z]+", ""))
+    seen = saved(
+        rows.select(
+            "doc_id",
+            "lang",
+            F.sha2(F.col("text").cast("binary"), 256).alias("digest"),
+            (n_words < 100).alias("short"),
+            (100 * F.size(F.array_distinct("words")) < 80 * n_words).alias("repeating"),
+            (100 * capitals > 10 * F.length("text")).alias("loud"),
+            F.col("text").rlike("[#$%&*|]").alias("symbols"),
+        )
+    )
+    first = filter_audit.first_of_equal_texts(seen, id_col="doc_id", digest_col="digest").withColumn("first", F.lit(True))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality", "toxic")
+    failed = {"A": F.col("short"), "B": F.col("repeating"), "C": F.col("loud"), "D": F.col("symbols"), "E": F.col("first").isNull()}
+    rows = seen.join(first, ["doc_id", "digest"], "left").join(labels, "doc_id", "left")
+    return filter_audit.audited(rows, failed, part=F.col("lang"), good=F.col("quality") == 1, toxic=F.col("toxic") == 1)
