@@ -17,8 +17,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +35,9 @@ from linkrank.llm.storage import saved
 BETWEEN_WORDS = re.compile(r"(?<=[^\s\u180e]) (?=[^\s\u180e])")
 OTHER_SPACE = re.compile(r"\s\s|[\u180e]|\A\s|\s\Z")
 #: A chunk ends once it has so many characters; a longer text is a chunk of its own.
-CHUNK_CHARACTERS = 6_000_000
-#: Words that a Python worker remembers.
-REMEMBERED = 600_000
+CHUNK_CHARACTERS = 4_000_000
+#: Words that a Python worker remembers from one chunk to the next.
+REMEMBERED = 250_000
 
 DOCUMENT = "chunk long, id {}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links binary"
 PAIR = "place int, a int, b int, n long"
@@ -78,6 +81,14 @@ def overlapping(a: list[int], b: list[int], group: tuple[int, int, int, int]) ->
     return pairs
 
 
+@lru_cache(100_000)
+def layout(a_lengths: tuple[int, ...], b_lengths: tuple[int, ...]) -> tuple[list[tuple[int, int, int, int]], list[tuple[int, int]]]:
+    """Groups and overlapping pairs of tokens with these lengths; most words share few such layouts."""
+    a, b = list(accumulate(a_lengths)), list(accumulate(b_lengths))
+    groups = common_groups(a, b)
+    return groups, [pair for group in groups for pair in overlapping(a, b, group)]
+
+
 def _byte_of_character() -> dict[str, int]:
     """The alphabet of byte-level tokenizers: visible characters of Latin-1 stand for themselves, other bytes for 256 and up."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -124,14 +135,10 @@ class Aligner:
         if not b"".join(a_bytes) == b"".join(b_bytes) == b" " + word.encode():
             return None
         if len(a) == len(b) == 1:
-            return f"{a[0]}|{b[0]}", 1, (a[0] << 32 | b[0]).to_bytes(8, "little")
-        a_ends, b_ends = _ends(a_bytes), _ends(b_bytes)
-        written, links = [], []
-        for group in common_groups(a_ends, b_ends):
-            i, k, j, l = group
-            written.append(",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:l])))
-            links += [a[x] << 32 | b[y] for x, y in overlapping(a_ends, b_ends, group)]
-        return ";".join(written), len(a), np.array(links, "<u8").tobytes()
+            return f"{a[0]}|{b[0]}", 1, array("Q", [a[0] << 32 | b[0]]).tobytes()
+        groups, pairs = layout(tuple(map(len, a_bytes)), tuple(map(len, b_bytes)))
+        written = ";".join([",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:l])) for i, k, j, l in groups])
+        return written, len(a), array("Q", [a[i] << 32 | b[j] for i, j in pairs]).tobytes()
 
     def learn(self, words: set[str]) -> None:
         """Make sure that all of these words are known."""
@@ -142,10 +149,6 @@ class Aligner:
             self.known.update(zip(new[at : at + 10_000], self.align(new[at : at + 10_000])))
 
 
-def _ends(tokens: list[bytes]) -> list[int]:
-    return np.cumsum([len(token) for token in tokens]).tolist()
-
-
 _aligners: dict[tuple[str, str], Aligner] = {}
 
 
@@ -155,11 +158,12 @@ def _chunk(aligner: Aligner, number: int, ids: pa.Array, texts: list[str | None]
     different = set().union(*words)
     aligner.learn(different)
     usable = {word: found for word in different if (found := aligner.known[word])}
-    codes = np.frombuffer(b"".join(found[2] for found in usable.values()), "<u8")
+    codes = np.frombuffer(b"".join(found[2] for found in usable.values()), np.uint64)
     pairs, places = np.unique(codes, return_inverse=True)
-    places, links, at = places.astype("<i4").tobytes(), {}, 0
+    place = np.dtype(np.uint16 if len(pairs) <= 2**16 else np.uint32)
+    places, links, at = places.astype(place).tobytes(), {}, 0
     for word, found in usable.items():
-        to = at + len(found[2]) // 2
+        to = at + len(found[2]) // 8 * place.itemsize
         links[word], at = places[at:to], to
     written, n_first = {w: f[0] for w, f in usable.items()}, {w: f[1] for w, f in usable.items()}
     rows, total = [], np.zeros(len(pairs), np.int64)
@@ -171,10 +175,10 @@ def _chunk(aligner: Aligner, number: int, ids: pa.Array, texts: list[str | None]
         if not groups:
             rows.append((0, 0, 0, 0, "", b""))
             continue
-        total += np.bincount(np.frombuffer(linked, "<i4"), minlength=len(pairs))
+        total += np.bincount(np.frombuffer(linked, place), minlength=len(pairs))
         n_a, n_groups = sum(map(n_first.__getitem__, of_text)), groups.count(";") + 1
         n_b = groups.count(",") + 2 * n_groups - n_a
-        rows.append((n_a, n_b, n_groups, len(linked) // 4, hashlib.sha256(groups.encode()).hexdigest(), linked))
+        rows.append((n_a, n_b, n_groups, len(linked) // place.itemsize, hashlib.sha256(groups.encode()).hexdigest(), linked))
     documents = [pa.array([number] * len(rows)), ids, *map(pa.array, zip(*rows))]
     yield _batch(schema, dict(zip(schema.names, documents)))
     if used := np.flatnonzero(total).astype(np.int32).tolist():
@@ -193,7 +197,8 @@ def _counted(documents: pa.Table, totals: pa.Table) -> pa.Table:
     places = totals["place"].to_numpy()
     count, best = np.zeros(int(places.max(initial=-1)) + 1, np.int64), np.zeros(int(places.max(initial=-1)) + 1, np.int64)
     count[places], best[places] = totals["count"].to_numpy(), totals["best"].to_numpy(zero_copy_only=False)
-    links = [np.frombuffer(one, "<i4") for one in documents["links"].to_pylist()]
+    sizes = documents["n_links"].to_pylist()
+    links = [np.frombuffer(one, np.uint16 if len(one) == 2 * n else np.uint32) for one, n in zip(documents["links"].to_pylist(), sizes)]
     columns = {name: documents[name] for name in ("id", "n_a", "n_b", "n_groups", "n_links")}
     columns |= {"n_best": pa.array([int(best[one].sum()) for one in links], pa.int64())}
     columns |= {"count_sum": pa.array([int(count[one].sum()) for one in links], pa.int64())}
