@@ -2,26 +2,25 @@
 
 Both tokenizers cut a text's bytes into tokens. Where tokens of both end at the same byte, the text can be
 cut without splitting a token of either; between two such cuts lies a group of tokens that belong together.
-Groups are found by divide and conquer: a common end near the middle is looked up by bisection, then both
-halves are searched; an interval without a common end is a group.
+The cuts are found by divide and conquer: a common end near the middle is located by bisection in both lists
+of ends in turn, then the parts on both sides are searched. Parts without a common end are groups.
 
 A space before a word is always such a cut if the word follows a word, as neither tokenizer joins the end of a
-word with a following space. Texts are therefore cut there first, and each different word is aligned once.
+word with a following space. The different words of a few megabytes of documents, a chunk, are therefore lined
+up and aligned together, each once.
 
-Counts over the whole corpus decide which token matches a token best. Documents are taken in chunks of a few
-megabytes. A chunk stores its linked pairs once, with their counts, and its documents name them by number. So
-a pair is shuffled once per chunk, however often it occurs, and the documents get the totals back by chunk.
+Counts over the whole corpus decide which token matches a token best. A chunk stores its linked pairs once,
+with their counts, and its documents name them by number. So a pair is shuffled once per chunk, however often
+it occurs, and the documents get the totals back by chunk.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from array import array
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,73 +33,59 @@ from linkrank.llm.storage import saved
 #: A space between two characters that are no white space.
 BETWEEN_WORDS = re.compile(r"(?<=[^\s\u180e]) (?=[^\s\u180e])")
 OTHER_SPACE = re.compile(r"\s\s|[\u180e]|\A\s|\s\Z")
+#: Marks that a byte-level tokenizer splits from the letters before them.
+MARKS = ",.!?;:#$%&*|"
 #: A chunk ends once it has so many characters; a longer text is a chunk of its own.
 CHUNK_CHARACTERS = 4_000_000
-#: Words that a Python worker remembers from one chunk to the next.
-REMEMBERED = 250_000
 
 DOCUMENT = "chunk long, id {}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links binary"
 PAIR = "place int, a int, b int, n long"
 COUNTED = "id {}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
-def common_groups(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
-    """Cut two token sequences, given by the offsets where tokens end, at all common ends.
+def common_ends(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The offsets at which tokens of both sequences end, ascending; ``a`` and ``b`` hold all ends of each.
 
-    Returns (i, k, j, l) for each group: tokens i to k of the first and j to l of the second sequence, ends
-    exclusive. Both sequences must end at the same offset.
+    Both must have the same last end. All parts that are still to be searched are searched at the same time.
     """
-    groups, waiting = [], [(0, len(a), 0, len(b))]
-    while waiting:
-        i, k, j, l = waiting.pop()
-        middle = (i + k - 2) // 2
-        for away in range(k - i):
-            # Steps out from the middle, to both sides in turn.
-            at = middle + (away + 1) // 2 * (1 if away % 2 else -1)
-            if not i <= at < k - 1:
-                continue
-            found = bisect_left(b, a[at], j, l - 1)
-            if found < l - 1 and b[found] == a[at]:
-                waiting += [(at + 1, k, found + 1, l), (i, at + 1, j, found + 1)]
-                break
-        else:
-            if k > i:
-                groups.append((i, k, j, l))
-    return groups
-
-
-def overlapping(a: list[int], b: list[int], group: tuple[int, int, int, int]) -> list[tuple[int, int]]:
-    """The pairs of tokens of a group whose bytes overlap, as positions in both sequences."""
-    i, k, j, l = group
-    pairs = []
-    while i < k and j < l:
-        pairs.append((i, j))
-        end_a, end_b = a[i], b[j]
-        i += end_a <= end_b
-        j += end_b <= end_a
-    return pairs
-
-
-@lru_cache(100_000)
-def layout(a_lengths: tuple[int, ...], b_lengths: tuple[int, ...]) -> tuple[list[tuple[int, int, int, int]], list[tuple[int, int]]]:
-    """Groups and overlapping pairs of tokens with these lengths; most words share few such layouts."""
-    a, b = list(accumulate(a_lengths)), list(accumulate(b_lengths))
-    groups = common_groups(a, b)
-    return groups, [pair for group in groups for pair in overlapping(a, b, group)]
-
-
-def _byte_of_character() -> dict[str, int]:
-    """The alphabet of byte-level tokenizers: visible characters of Latin-1 stand for themselves, other bytes for 256 and up."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(others)}
+    found = []
+    low, high = np.zeros(min(len(a), 1), np.int64), np.full(min(len(a), 1), len(a))
+    while len(low):
+        middle = (low + high) // 2
+        at, moving = middle.copy(), np.arange(len(middle))
+        while len(moving):
+            # From an end in one sequence to the next one in the other, until they meet.
+            ends = a[at[moving]]
+            others = b[np.searchsorted(b, ends)]
+            moving, others = moving[others > ends], others[others > ends]
+            at[moving] = np.searchsorted(a, others)
+        inside = at < high
+        found.append(a[at[inside]])
+        low, high = np.concatenate((low, at[inside] + 1)), np.concatenate((middle, high[inside]))
+        low, high = low[low < high], high[low < high]
+    return np.sort(np.concatenate(found)) if found else np.empty(0, np.int64)
+
+
+def overlapping(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All pairs of tokens whose bytes overlap: where the overlap ends, and positions in both sequences, in order.
+
+    Two tokens overlap in one stretch, and it ends where the first of them does: so each end stands for a pair.
+    """
+    ends = np.union1d(a, b)
+    return ends, np.searchsorted(a, ends), np.searchsorted(b, ends)
+
+
+def _byte_alphabet() -> list[str]:
+    """The characters that byte-level tokenizers write for bytes: visible ones of Latin-1 stand for themselves, others are 256 and up."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(256, 512))
+    return [chr(byte if byte in visible else next(others)) for byte in range(256)]
 
 
 class Aligner:
     """Aligns a byte-level tokenizer (``a``, a JSON file) with a piece tokenizer (``b``, a model file).
 
-    Texts are taken with a space before them. ``known`` holds what was found for a word: its groups in
-    writing, the number of its tokens in ``a``, and its links as 64-bit numbers with the ids of both tokens.
+    Every word is taken with a space before it.
     """
 
     def __init__(self, a_path: str, b_path: str):
@@ -109,14 +94,19 @@ class Aligner:
 
         self.a, self.b = Tokenizer.from_file(a_path), SentencePieceProcessor(model_file=b_path)
         self.a.encode_special_tokens = True
-        byte = _byte_of_character()
-        self.a_bytes = {}
+        alphabet = _byte_alphabet()
+        byte = {c: k for k, c in enumerate(alphabet)}
+        self.alphabet = dict(enumerate(alphabet))
+        self.a_bytes = [b""] * (max(self.a.get_vocab(with_added_tokens=True).values()) + 1)
         for token, k in self.a.get_vocab(with_added_tokens=True).items():
             self.a_bytes[k] = bytes(byte[c] for c in token) if all(c in byte for c in token) else token.encode()
         pieces = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(pieces)]
+        self.a_sizes, self.b_sizes = (np.array([len(x) for x in spelled]) for spelled in (self.a_bytes, self.b_bytes))
+        # Ids in writing, each with what can follow: twice the id of a, and that plus one at the end of a group; then those of b.
+        self.written = [f"{k}{mark}" for n, last in ((len(self.a_bytes), "|"), (len(pieces), ";")) for k in range(n) for mark in (",", last)]
         self.by_word = not any(re.search("[^▁]▁", p) for p in pieces)
-        self.known: dict[str, tuple[str, int, bytes] | None] = {}
+        self.marks = lru_cache(10_000)(self._tokenized)
 
     def words(self, text: str) -> list[str]:
         """The stretches of text that can be aligned by themselves, without the space before each."""
@@ -124,29 +114,55 @@ class Aligner:
             return [text]
         return BETWEEN_WORDS.split(text) if OTHER_SPACE.search(text) else text.split(" ")
 
-    def align(self, words: list[str]) -> list[tuple[str, int, bytes] | None]:
-        """What to know of each word; None if the tokens of one tokenizer don't give back its text."""
-        first = self.a.encode_batch_fast([" " + word for word in words], add_special_tokens=False)
-        second = self.b.encode(words, num_threads=1)
-        return [self._aligned(word, one.ids, two) for word, one, two in zip(words, first, second)]
-
-    def _aligned(self, word: str, a: list[int], b: list[int]) -> tuple[str, int, bytes] | None:
-        a_bytes, b_bytes = [self.a_bytes[k] for k in a], [self.b_bytes[k] for k in b]
-        if not b"".join(a_bytes) == b"".join(b_bytes) == b" " + word.encode():
-            return None
-        if len(a) == len(b) == 1:
-            return f"{a[0]}|{b[0]}", 1, array("Q", [a[0] << 32 | b[0]]).tobytes()
-        groups, pairs = layout(tuple(map(len, a_bytes)), tuple(map(len, b_bytes)))
-        written = ";".join([",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:l])) for i, k, j, l in groups])
-        return written, len(a), array("Q", [a[i] << 32 | b[j] for i, j in pairs]).tobytes()
-
-    def learn(self, words: set[str]) -> None:
-        """Make sure that all of these words are known."""
-        if len(self.known) + len(words) > REMEMBERED:
-            self.known = {word: self.known[word] for word in words & self.known.keys()}
-        new = sorted(words - self.known.keys())
-        for at in range(0, len(new), 10_000):
-            self.known.update(zip(new[at : at + 10_000], self.align(new[at : at + 10_000])))
+    def _tokenized(self, characters: str) -> list[int]:
+        return [token.id for token in self.a.model.tokenize(characters)]
+
+    def a_ids(self, words: list[str]) -> list[list[int]]:
+        """Ids of the byte-level tokenizer. Latin letters with marks after them skip its search for words, which takes longer than the rest."""
+        found, others, space = [], [], self.alphabet[0x20]
+        for word in words:
+            letters = word.rstrip(MARKS)
+            if letters.isalpha() and max(letters) < "\u0250":
+                ids = self._tokenized(space + (letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.alphabet)))
+                found.append(ids + self.marks(word[len(letters) :]) if len(letters) < len(word) else ids)
+            else:
+                others.append(len(found))
+                found.append([])
+        for at in range(0, len(others), 1_000):
+            some = others[at : at + 1_000]
+            for k, one in zip(some, self.a.encode_batch_fast([" " + words[k] for k in some], add_special_tokens=False)):
+                found[k] = one.ids
+        return found
+
+    def align(self, words: list[str]) -> tuple[list[str], list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Align all words that the tokens of both tokenizers give back byte by byte.
+
+        Returns these words; the groups of each in writing, each group with a semicolon after it; the number
+        of its tokens in ``a``; its number of links; and the links of all words as 64-bit numbers of both ids.
+        """
+        a, b = self.a_ids(words), self.b.encode(words, num_threads=1)
+        spell = lambda ids, spelled: b"".join(map(spelled.__getitem__, ids))
+        usable = [k for k, word in enumerate(words) if spell(a[k], self.a_bytes) == spell(b[k], self.b_bytes) == b" " + word.encode()]
+        words, a, b = ([of[k] for k in usable] for of in (words, a, b))
+        n_a, n_b = (np.array([len(ids) for ids in of], np.int64) for of in (a, b))
+        a, b = (np.fromiter(chain.from_iterable(of), np.int64) for of in (a, b))
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        cuts = common_ends(a_ends, b_ends)
+        ends, first, second = overlapping(a_ends, b_ends)
+        last_a, last_b = np.searchsorted(a_ends, cuts), np.searchsorted(b_ends, cuts)
+        # A group is written with its tokens of a, then those of b: each moves back by the tokens of the other sequence before it.
+        codes = np.empty(len(a) + len(b), np.int64)
+        group_a, group_b = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
+        a_codes, b_codes = 2 * a, 2 * (b + len(self.a_bytes))
+        a_codes[last_a] += 1
+        b_codes[last_b] += 1
+        codes[np.arange(len(a)) + np.concatenate(([0], last_b + 1))[group_a]] = a_codes
+        codes[np.arange(len(b)) + (last_a + 1)[group_b]] = b_codes
+        written = list(map(self.written.__getitem__, codes.tolist()))
+        stops = np.cumsum(n_a + n_b).tolist()
+        groups = ["".join(written[i:k]) for i, k in zip([0, *stops], stops)]
+        n_links = np.diff(np.searchsorted(ends, a_ends[np.cumsum(n_a) - 1], "right"), prepend=0) if len(words) else n_a
+        return words, groups, n_a, n_links, (a[first] << 32 | b[second]).astype(np.uint64)
 
 
 _aligners: dict[tuple[str, str], Aligner] = {}
@@ -155,34 +171,29 @@ _aligners: dict[tuple[str, str], Aligner] = {}
 def _chunk(aligner: Aligner, number: int, ids: pa.Array, texts: list[str | None], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The rows of one chunk: its documents, then its linked pairs."""
     words = [aligner.words(text) if text else [] for text in texts]
-    different = set().union(*words)
-    aligner.learn(different)
-    usable = {word: found for word in different if (found := aligner.known[word])}
-    codes = np.frombuffer(b"".join(found[2] for found in usable.values()), np.uint64)
+    different, written, n_first, n_links, codes = aligner.align(sorted(set().union(*words)))
     pairs, places = np.unique(codes, return_inverse=True)
     place = np.dtype(np.uint16 if len(pairs) <= 2**16 else np.uint32)
-    places, links, at = places.astype(place).tobytes(), {}, 0
-    for word, found in usable.items():
-        to = at + len(found[2]) // 8 * place.itemsize
-        links[word], at = places[at:to], to
-    written, n_first = {w: f[0] for w, f in usable.items()}, {w: f[1] for w, f in usable.items()}
+    places, ends = places.astype(place).tobytes(), (np.cumsum(n_links) * place.itemsize).tolist()
+    links = {word: places[i:k] for word, i, k in zip(different, [0, *ends], ends)}
+    written, n_first = dict(zip(different, written)), dict(zip(different, n_first.tolist()))
     rows, total = [], np.zeros(len(pairs), np.int64)
     for of_text in words:
         try:
-            groups, linked = ";".join(map(written.__getitem__, of_text)), b"".join(map(links.__getitem__, of_text))
+            groups, linked = "".join(map(written.__getitem__, of_text)), b"".join(map(links.__getitem__, of_text))
         except KeyError:
-            of_text, groups, linked = [], "", b""
+            groups = ""
         if not groups:
             rows.append((0, 0, 0, 0, "", b""))
             continue
         total += np.bincount(np.frombuffer(linked, place), minlength=len(pairs))
-        n_a, n_groups = sum(map(n_first.__getitem__, of_text)), groups.count(";") + 1
+        n_a, n_groups = sum(map(n_first.__getitem__, of_text)), groups.count("|")
         n_b = groups.count(",") + 2 * n_groups - n_a
-        rows.append((n_a, n_b, n_groups, len(linked) // place.itemsize, hashlib.sha256(groups.encode()).hexdigest(), linked))
+        rows.append((n_a, n_b, n_groups, len(linked) // place.itemsize, hashlib.sha256(groups[:-1].encode()).hexdigest(), linked))
     documents = [pa.array([number] * len(rows)), ids, *map(pa.array, zip(*rows))]
     yield _batch(schema, dict(zip(schema.names, documents)))
-    if used := np.flatnonzero(total).astype(np.int32).tolist():
-        columns = {"chunk": [number] * len(used), "place": used, "a": pairs[used] >> np.uint64(32), "b": pairs[used] & np.uint64(2**32 - 1), "n": total[used]}
+    if len(used := np.flatnonzero(total).astype(np.int32)):
+        columns = {"chunk": np.full(len(used), number), "place": used, "a": pairs[used] >> np.uint64(32), "b": pairs[used] & np.uint64(2**32 - 1), "n": total[used]}
         yield _batch(schema, columns)
 
 

@@ -7,10 +7,11 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from linkrank.llm import queries
-from linkrank.llm.alignment import Aligner, aligned, common_groups, overlapping
+from linkrank.llm.alignment import Aligner, aligned, common_ends, overlapping
 from tests.llm.tables import ODD_TEXTS, prose, write_documents
 
 
@@ -76,17 +77,16 @@ def test_aligned_documents_equal_all_overlaps_of_whole_texts(spark, tmp_out, ali
         assert r["count_sum"] == sum(count[link] for link in links[key])
 
 
-def test_groups_and_links_of_random_cuts():
+def test_common_ends_and_overlaps_of_random_cuts():
     draw = random.Random(9)
     for size in (1, 2, 7, 40, 300):
         for _ in range(20):
             a, b = (sorted({*draw.sample(range(1, size + 1), draw.randint(1, size)), size}) for _ in range(2))
-            cuts = sorted(set(a) & set(b))
-            groups = common_groups(a, b)
-            assert [a[k - 1] for _, k, _, _ in groups] == cuts == [b[l - 1] for *_, l in groups]
-            found = {pair for group in groups for pair in overlapping(a, b, group)}
+            assert common_ends(np.array(a), np.array(b)).tolist() == sorted(set(a) & set(b))
+            _, first, second = overlapping(np.array(a), np.array(b))
             spans = [list(zip([0, *ends], ends)) for ends in (a, b)]
-            assert found == {(i, j) for i, (s, e) in enumerate(spans[0]) for j, (t, f) in enumerate(spans[1]) if s < f and t < e}
+            plain = [(i, j) for i, (s, e) in enumerate(spans[0]) for j, (t, f) in enumerate(spans[1]) if s < f and t < e]
+            assert list(zip(first.tolist(), second.tolist())) == plain
 
 
 def test_alignment_of_an_empty_table_and_clashing_columns(spark):
