@@ -24,17 +24,16 @@ def fit_counts(patterns: np.ndarray, histogram: np.ndarray, *, rounds: int = 200
     """Non-negative x that minimises |patterns x - histogram|, by the active-set method of Lawson and Hanson."""
     n = patterns.shape[1]
     x, used = np.zeros(n), np.zeros(n, bool)
-    inner, goal = patterns.T @ patterns, patterns.T @ histogram
-    limit = 1e-9 * max(1.0, float(np.abs(goal).max(initial=0)))
+    limit = 1e-9 * max(1.0, float(np.abs(patterns.T @ histogram).max(initial=0)))
     for _ in range(rounds):
-        slope = np.where(used, -np.inf, goal - inner @ x)
+        slope = np.where(used, -np.inf, patterns.T @ (histogram - patterns @ x))
         best = int(np.argmax(slope))
         if slope[best] <= limit:
             break
         used[best] = True
         while True:
             at = np.flatnonzero(used)
-            trial = np.linalg.lstsq(inner[np.ix_(at, at)], goal[at], rcond=1e-12)[0]
+            trial = np.linalg.lstsq(patterns[:, at], histogram, rcond=1e-12)[0]
             if (trial > 0).all():
                 x[:] = 0
                 x[at] = trial
