@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.storage import saved
+from linkrank.llm.tokens import byte_alphabet
 
 #: A space between two characters that are no white space.
 BETWEEN_WORDS = re.compile(r"(?<=[^\s\u180e]) (?=[^\s\u180e])")
@@ -75,13 +76,6 @@ def overlapping(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return ends, np.searchsorted(a, ends), np.searchsorted(b, ends)
 
 
-def _byte_alphabet() -> list[str]:
-    """The characters that byte-level tokenizers write for bytes: visible ones of Latin-1 stand for themselves, others are 256 and up."""
-    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(256, 512))
-    return [chr(byte if byte in visible else next(others)) for byte in range(256)]
-
-
 class Aligner:
     """Aligns a byte-level tokenizer (``a``, a JSON file) with a piece tokenizer (``b``, a model file).
 
@@ -94,7 +88,7 @@ class Aligner:
 
         self.a, self.b = Tokenizer.from_file(a_path), SentencePieceProcessor(model_file=b_path)
         self.a.encode_special_tokens = True
-        alphabet = _byte_alphabet()
+        alphabet = byte_alphabet()
         byte = {c: k for k, c in enumerate(alphabet)}
         self.alphabet = dict(enumerate(alphabet))
         self.a_bytes = [b""] * (max(self.a.get_vocab(with_added_tokens=True).values()) + 1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,16 @@ _known: dict[str, dict[str, bytes]] = {}
 _tokenizers: dict[str, object] = {}
 
 
+def byte_alphabet() -> list[str]:
+    """The characters that byte-level tokenizers write for bytes: visible ones of Latin-1 stand for themselves, others are 256 and up."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(256, 512))
+    return [chr(byte if byte in visible else next(others)) for byte in range(256)]
+
+
+_ALPHABET = dict(enumerate(byte_alphabet()))
+
+
 class Encoder:
     """Encodes texts chunk by chunk between spaces and line breaks, and remembers the chunks.
 
@@ -37,7 +48,9 @@ class Encoder:
         except KeyError:
             if len(self.known) > REMEMBERED:
                 self.known.clear()
-            return b"".join([self.known.get(chunk) or self.learn(chunk) for chunk in chunks])
+            for chunk in set(chunks).difference(self.known):
+                self.learn(chunk)
+            return b"".join(map(self.known.__getitem__, chunks))
 
     def learn(self, chunk: str) -> bytes:
         """Ids of one chunk; case and a comma or full stop after a letter are split off, as most chunks differ in these."""
@@ -47,8 +60,9 @@ class Encoder:
             ids = self.known.get(lower) or self.learn(lower)
         elif chunk[-1] in ",." and "a" <= chunk[-2:-1] < "\u0100" and chunk[-2].isalpha():
             ids = (self.known.get(chunk[:-1]) or self.learn(chunk[:-1])) + (self.known.get(chunk[-1]) or self.learn(chunk[-1]))
-        elif chunk.isascii() and chunk.isalpha():
-            ids = np.array([token.id for token in self.tokenizer.model.tokenize(chunk)], "<u4").tobytes()
+        elif chunk.isalpha() and max(chunk) < "\u0100":
+            spelled = chunk if chunk.isascii() else chunk.encode().decode("latin-1").translate(_ALPHABET)
+            ids = array("I", [token.id for token in self.tokenizer.model.tokenize(spelled)]).tobytes()
         else:
             ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
         self.known[chunk] = ids
