@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from linkrank.llm.storage import saved
 
 
-def _signature(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-
 def components(links: DataFrame) -> DataFrame:
     """Return (node, component) for every node that is not itself the smallest of its component.
 
@@ -20,20 +16,19 @@ def components(links: DataFrame) -> DataFrame:
 
     Each round makes every node point its neighbours at the smallest id around it, first the
     larger neighbours, then the smaller ones, until all links form stars; the number of rounds
-    grows with the logarithm of the graph's size. A node with very many links is summed up
-    before the shuffle and then joined back, which Spark can split; its links are never gathered.
+    grows with the logarithm of the graph's size. Whether they do shows in the smallest
+    neighbours: no node may have a smaller one and others besides.
+    A node with very many links is summed up before the shuffle and then joined back, which
+    Spark can split; its links are never gathered.
     """
     links = saved(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = _signature(links)
-    while before[0]:
+    while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        down = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        around = both.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
+        if not around.agg(F.max(F.expr("low < a and n > 1"))).first()[0]:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        low = around.select("a", F.least("a", "low").alias("low"))
+        down = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         least = down.groupBy("a").agg(F.min("b").alias("low"))
         rest = down.join(least, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         links = saved(rest.unionByName(least.withColumnRenamed("low", "b")).distinct())
-        now = _signature(links)
-        if now == before:
-            break
-        before = now
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
