@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from linkrank import DAMPING, STEPS
 from linkrank.operators import graph as g
 from linkrank.operators import pagerank as pr
-from linkrank.operators import pages, ranking, title_links, trace
+from linkrank.operators import near_titles, pages, ranking, reach, title_links, trace
 from linkrank.operators.hubs import hubs_and_authorities as _hubs_and_authorities
 from linkrank.operators.links import (
     adjacency_from_classified,
@@ -292,6 +292,23 @@ def hubs_and_authorities(spark: SparkSession, folder: str) -> DataFrame:
     return _hubs_and_authorities(inputs.edges, inputs.n)
 
 
+def link_distance(spark: SparkSession, folder: str, title_ending: str = "film)") -> DataFrame:
+    """How many links lead to each page from the nearest page whose title ends in ``title_ending``."""
+    inputs = Inputs(spark, folder)
+    start = inputs.titles.where(F.col("title").endswith(title_ending))
+    return reach.link_distance(inputs.graph, inputs.n, start)
+
+
+def strong_components(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    return reach.strong_components(reach.links_of_pages(inputs.parsed_graph, inputs.n), inputs.n)
+
+
+def page_reach(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    return reach.page_reach(reach.links_of_pages(inputs.parsed_graph, inputs.n), inputs.n)
+
+
 def _saved_step(spark: SparkSession, folder: str, variant: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     start, _ = saved_start(_rank_state_latest(inputs.rank_state), variant)
@@ -404,6 +421,10 @@ def title_link_resolution(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def misspelled_title_links(spark: SparkSession, folder: str) -> DataFrame:
+    return near_titles.misspelled_title_links(title_link_resolution(spark, folder), Inputs(spark, folder).titles)
+
+
 def link_file_from_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the link file to a new folder and returns its lines with their source."""
     out = scratch_path(spark, "title-links")
