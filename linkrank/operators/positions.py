@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.session import checkpoint_dir, shuffle_partitions
+from linkrank.session import checkpoint_dir, scratch_path, shuffle_partitions
 
 # monotonically_increasing_id() keeps the record number within a partition in
 # its lower 33 bits and the partition index above them.
@@ -69,8 +69,9 @@ def line_positions(lines: DataFrame, name: str = "position") -> DataFrame:
 
     When each file's line numbers run 1..count, a line's position is its
     file's offset plus its line number: the only aggregate is a per-file
-    count (one small row per file, combined map-side). Few files' offsets go to
-    every task; a join with very many is split where one file holds most lines.
+    count (one small row per file, combined map-side). The counts are saved, so
+    Spark knows their size: few files' offsets go to every task, and no line is
+    shuffled; a join with very many is split where one file holds most lines.
     Otherwise the lines are numbered in global order by :func:`with_positions`.
     """
     files = lines.groupBy("file").agg(
@@ -78,6 +79,9 @@ def line_positions(lines: DataFrame, name: str = "position") -> DataFrame:
         F.min("line_no").alias("_first"),
         F.max("line_no").alias("_last"),
     )
+    path = scratch_path(lines.sparkSession, "file-sizes")
+    files.write.parquet(path)
+    files = lines.sparkSession.read.schema(files.schema).parquet(path)
     shape = files.agg(
         F.coalesce(
             F.bool_and((F.col("_first") == 1) & (F.col("_last") == F.col("_rows"))),
