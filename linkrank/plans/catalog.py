@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from linkrank import DAMPING, STEPS
 from linkrank.operators import graph as g
 from linkrank.operators import pagerank as pr
-from linkrank.operators import near_titles, pages, ranking, reach, title_links, trace
+from linkrank.operators import near_titles, neighbours, pages, ranking, reach, title_links, trace
 from linkrank.operators.hubs import hubs_and_authorities as _hubs_and_authorities
 from linkrank.operators.links import (
     adjacency_from_classified,
@@ -309,6 +309,16 @@ def page_reach(spark: SparkSession, folder: str) -> DataFrame:
     return reach.page_reach(reach.links_of_pages(inputs.parsed_graph, inputs.n), inputs.n)
 
 
+def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    return neighbours.core_numbers(inputs.parsed_graph, inputs.n)
+
+
+def page_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    return neighbours.page_clustering(inputs.parsed_graph, inputs.n)
+
+
 def _saved_step(spark: SparkSession, folder: str, variant: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     start, _ = saved_start(_rank_state_latest(inputs.rank_state), variant)
@@ -425,6 +435,11 @@ def misspelled_title_links(spark: SparkSession, folder: str) -> DataFrame:
     return near_titles.misspelled_title_links(title_link_resolution(spark, folder), Inputs(spark, folder).titles)
 
 
+def wanted_pages(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    return title_links.wanted_pages(title_link_resolution(spark, folder), inputs.taxed, inputs.n)
+
+
 def link_file_from_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the link file to a new folder and returns its lines with their source."""
     out = scratch_path(spark, "title-links")
