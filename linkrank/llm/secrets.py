@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,10 +18,15 @@ ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-#: Words beside which a secret may stand, within REACH characters.
+#: Beginnings of words beside which a secret may stand, within REACH characters.
 SENSITIVE = r"(?i:passw|passphrase|secret|token|credential|api.?key|access.?key|private.?key|auth|bearer|login)"
-CONTEXT = re.compile(SENSITIVE)
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.~-]{12,}")
+#: The same without authors, authorities and secretaries.
+CONTEXT = re.compile(SENSITIVE.replace("secret", "secret(?!ar)").replace("auth", "auth(?!or(?!i[sz]))"))
+SHORTEST = 12
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.~-]{%d,}" % SHORTEST)
+#: File names, versions and addresses: several words or numbers, each in one case, with at most four digits at its end.
+PART = r"(?:[A-Za-z]?[a-z]*|[A-Z]+)\d{0,4}"
+READABLE = re.compile(rf"=?{PART}(?:[/_.~-]+{PART})+")
 REACH, BEFORE = 80, 400
 #: Strings follow each other directly if at most so many characters, none a letter or digit, are between them.
 GAP = 40
@@ -67,13 +73,20 @@ def novel_spans(text: str, known: list[tuple[int, int, str]], novelty: Novelty)
     """Further strings with letters and digits that don't compress and overlap no known span.
 
     They stand on either side of a sensitive word, or directly beside a string that is reported. A value
-    wrapped over several lines is reported to both its ends.
+    wrapped over several lines is reported to both its ends. No two of the returned spans overlap, and each
+    string is tried a few times at most, however many sensitive words it holds.
     """
+    known = sorted(known)
+    known_starts, furthest = [a for a, _, _ in known], list(accumulate((b for _, b, _ in known), max))
     found: dict[int, tuple[int, int, str]] = {}
 
+    def is_known(start: int, end: int) -> bool:
+        before = bisect_left(known_starts, end)
+        return before > 0 and furthest[before - 1] > start
+
     def fits(start: int, end: int) -> bool:
         value = text[start:end]
-        if value.isalpha() or not re.search(r"\d", value) or not re.search("[A-Za-z]", value):
+        if READABLE.fullmatch(value) or value.isalpha() or not re.search(r"\d", value) or not re.search("[A-Za-z]", value):
             return False
         return novelty(text[max(0, start - BEFORE) : start], value) >= NOVELTY * len(value)
 
@@ -87,20 +100,32 @@ def novel_spans(text: str, known: list[tuple[int, int, str]], novelty: Novelty)
                 reported.add(at)
             at += 1
     words = [m.span() for m in CONTEXT.finditer(text)]
+    # Where the value starts in strings that hold a sensitive word themselves: after the last that has "=" behind it, or the first.
+    values: dict[int, int] = {}
     for _, after in words:
-        for m in CANDIDATE.finditer(text, after, after + REACH):
-            end = CANDIDATE.match(text, m.start()).end()  # the string may reach further
-            if m.start() in found or any(a < end and m.start() < b for a, b, _ in known):
-                continue
-            if fits(m.start(), end):
-                found[m.start()] = (m.start(), end, "novel")
-                reported.add(bisect_right(starts, m.start()) - 1)
+        at = bisect_left(starts, after) - 1
+        if at >= 0 and strings[at][1] >= after + SHORTEST and (at not in values or text[after] == "="):
+            values[at] = after
+    tried, added = set(), set()
+    for _, after in words:
+        at = max(0, bisect_left(starts, after) - 1)
+        while at < len(strings) and starts[at] <= after + REACH - SHORTEST:
+            start, end = strings[at]
+            if start < after:
+                start = values.get(at, end)
+            if start < end and start not in tried and at not in added and not is_known(start, end):
+                tried.add(start)
+                if fits(start, end):
+                    found[start] = (start, end, "novel")
+                    added.add(at)
+            at += 1
+    reported |= added
     tried = set()
     for before, _ in words:
         at = bisect_right(starts, before - 1) - 1
         while at >= 0 and strings[at][1] > before - REACH:
             start, end = strings[at][0], min(strings[at][1], before)
-            if at not in reported and at not in tried and end - start >= 12 and fits(start, end):
+            if at not in reported and at not in tried and end - start >= SHORTEST and fits(start, end):
                 found[start] = (start, end, "novel")
                 reported.add(at)
             tried.add(at)
@@ -135,8 +160,8 @@ def secrets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text")
     """All spans of likely secrets in each whole text.
 
     Returns the id and spans, an array of (kind, start, end) by start, then kind in the order of KINDS.
-    Positions are code points, the end is exclusive. Null and empty texts have none. Only the id and
-    the text are read.
+    Positions are code points, the end is exclusive. Null and empty texts have none. Every row is searched by itself,
+    so repeated rows give equal results. Only the id and the text are read.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
