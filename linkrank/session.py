@@ -48,3 +48,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, not yet existing folder below the checkpoint folder, for outputs a job reads back."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/linkrank-{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` below the checkpoint folder and read it back.
+
+    Like a checkpoint this cuts the lineage, but Spark then also knows the true size of the table. The size of
+    a checkpoint is estimated from its plan. In a loop of joins the estimates multiply, until numbers with
+    millions of digits hold up the planner.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
