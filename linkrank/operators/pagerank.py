@@ -10,17 +10,15 @@ Semantics (N = number of title lines, graph lines as in ``graph_lines``):
 * Rank sent elsewhere is lost; nothing is renormalised. There is no
   convergence test: the step count is fixed (26 by default).
 
-Physical plan of the loop. Links are never exploded before it: each line's
-target array is cut in place into slices of at most CHUNK ids, and the slices
-are partitioned by source once and cached. A step joins them with the state,
-explodes them inside the stage that pre-aggregates the sums, and shuffles only
-those sums. The sums arrive partitioned by id with the partition count of the
-slices, so the next join needs no exchange. Only lines of the start set are
-cached. An id outside it may receive but has nothing to send, so such ids are
-dropped where a state is saved or handed out, not in every step. Sources with
-very many links would make one task of the join a straggler; their slices are
-spread over all partitions instead and meet their (few, bounded) state rows
-through a broadcast. The state is checkpointed every few steps to cut the lineage.
+Physical plan of the loop. The links are laid out once in blocks (see
+:mod:`linkrank.operators.blocks`) and cached. A step is one stage: each task
+adds up what its pages received and sends packed sums to the tasks of the
+targets, so it has one shuffle, of a bit or a number per page and block. An id
+outside the start set may receive but has nothing to send, so such ids are
+dropped where they arrive. What was sent is saved every few steps to cut the
+lineage. Solvers that work on rows (:func:`propagate`) use cached slices of
+target arrays instead, partitioned by source, with the few sources that have
+very many links spread over all partitions.
 """
 
 from __future__ import annotations
@@ -34,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank import DAMPING, STEPS
+from linkrank.operators.blocks import Blocks, Step, as_mail, figures, lay_out, no_mail, read, run_steps
 from linkrank.session import checkpoint_dir, shuffle_partitions
 
 # A source is "hot" when its edges exceed this share of an average partition.
@@ -202,46 +201,35 @@ def propagate(edges: PreparedEdges, state: DataFrame) -> DataFrame:
 
 @dataclass
 class RankRun:
-    """A run of the iteration from a start state over prepared edges."""
+    """A run of the iteration from a start state over links in blocks."""
 
-    edges: PreparedEdges
+    edges: Blocks
     n: int
     damping: float
     start: DataFrame
     start_step: int = 0
-    checkpoint_every: int = 5
+    checkpoint_every: int = 10
+    uniform: bool = True
 
-    def step(self, state: DataFrame) -> DataFrame:
-        """Ranks of all ids that receive something, also of ids outside the start set."""
-        return rank_taxation(propagate(self.edges, state), self.n, self.damping)
+    def sent(self, every: int | None = None, **kept) -> Iterator[tuple[int, DataFrame, Step]]:
+        """:func:`run_steps` from the start state; ``kept`` says what to keep of all steps (see :class:`Step`)."""
+        mail = no_mail(self.edges) if self.uniform else as_mail(self.edges, self.start)
+        first = Step(first=True, start=start_rank(self.n) if self.uniform else None, **kept)
+        later = Step(self.damping, teleport_share(self.damping, self.n), **kept)
+        return run_steps(self.edges, mail, first, later, self.start_step, every or self.checkpoint_every)
 
-    def moves(self) -> Iterator[DataFrame]:
-        """Yield the checkpointed state of every further step: ``id``, ``rank``, ``previous`` rank.
-
-        The live ids are the receivers that were live before the step, so each has a previous rank.
-        """
-        state = self.start
-        while True:
-            before = state.select("id", F.col("rank").alias("previous"))
-            state = self.step(state.select("id", "rank")).join(before, "id").checkpoint(eager=True)
-            yield state
+    def after(self, steps: int, **kept) -> tuple[DataFrame, Step]:
+        """What arrives for the state of step ``steps``, and its rule."""
+        return next((mail, step) for k, mail, step in self.sent(**kept) if k == steps)
 
     def states(self, steps: int, every: int | None = None) -> Iterator[tuple[int, DataFrame]]:
-        """Yield ``(k, state)`` from the start step up to ``steps``.
-
-        States are checkpointed every ``every`` steps (and the last one), so
-        lineage stays short and a lost executor costs at most that many
-        steps of recomputation.
-        """
-        every = every or self.checkpoint_every
-        state = self.start
-        yield self.start_step, state
-        for k in range(self.start_step + 1, steps + 1):
-            state = self.step(state)
-            live = rank_update(state, self.start)
-            if (k - self.start_step) % every == 0 or k == steps:
-                live = state = live.checkpoint(eager=True)
-            yield k, live
+        """Yield ``(k, state)`` from the start step up to ``steps``; the last state is saved."""
+        yield self.start_step, self.start
+        if steps <= self.start_step:
+            return
+        for k, mail, step in islice(self.sent(every), 1, steps - self.start_step + 1):
+            state = read(self.edges, mail, step)
+            yield k, state.checkpoint(eager=True) if k == steps else state
 
     def final(self, steps: int) -> DataFrame:
         state = self.start
@@ -256,28 +244,29 @@ def start_run(
     damping: float = DAMPING,
     start: DataFrame | None = None,
     start_step: int = 0,
-    checkpoint_every: int = 5,
+    checkpoint_every: int = 10,
     hot_threshold: int | None = None,
-    edges: PreparedEdges | None = None,
+    edges: Blocks | None = None,
 ) -> RankRun:
     """Prepare a run: the uniform start over all graph sources, or a saved ``start``.
 
     A saved start state (``id``, ``rank``) keeps only ids that are the source
-    of a graph line. ``edges`` may pass the prepared edges of an earlier run
+    of a graph line. ``edges`` may pass the links laid out for an earlier run
     from the same start set (both variants of a job start from the uniform
-    state), so they are laid out and cached once.
+    state), so they are laid out and cached once. Pages near each other with
+    more than ``hot_threshold`` links together are dealt to several tasks.
     """
     checkpoint_dir(graph.sparkSession)
-    if start is None:
-        state = rank_init(graph, n)
+    uniform = start is None
+    if uniform:
+        state, lines = rank_init(graph, n), graph
     else:
-        state = start.select("id", "rank").join(graph.select("id"), "id", "left_semi")
-    state = state.checkpoint(eager=True)
+        state = start.select("id", "rank").join(graph.select("id"), "id", "left_semi").checkpoint(eager=True)
+        lines = rank_update(graph, state)
     if edges is None:
-        lines = graph if start is None else rank_update(graph, state)
-        slices = target_slices(lines, F.lit(1.0) / F.size("targets"))
-        edges = layout_edges(slices, find_hot_sources(lines, hot_threshold))
-    return RankRun(edges, n, damping, state, start_step, checkpoint_every)
+        weight = F.lit(1.0) / F.size("targets")
+        edges = lay_out(lines.select("id", "targets", weight.alias("weight"), F.lit(1.0).alias("share")), n, hot_threshold)
+    return RankRun(edges, n, damping, state, start_step, checkpoint_every, uniform)
 
 
 def run_pagerank(
@@ -287,15 +276,12 @@ def run_pagerank(
     steps: int = STEPS,
     start: DataFrame | None = None,
     start_step: int = 0,
-    checkpoint_every: int = 5,
+    checkpoint_every: int = 10,
     hot_threshold: int | None = None,
 ) -> DataFrame:
     """Final state ``id``, ``rank`` after ``steps`` steps (materialised)."""
     run = start_run(graph, n, damping, start, start_step, checkpoint_every, hot_threshold)
-    if steps <= start_step:
-        run.edges.release()
-        return run.start
-    state = run.final(steps)
+    state = run.final(steps) if steps > start_step else run.start
     run.edges.release()
     return state
 
@@ -322,20 +308,22 @@ def pagerank_converged(
 
     Stops after the first step k at which the live set is unchanged and every
     live rank moved by at most ``tolerance`` of its previous value, or after
-    ``max_steps``. The check is one aggregate over the new, checkpointed state alone.
+    ``max_steps``. The figures of all steps travel with the ranks and are looked
+    at whenever these are saved; the state of step k is then read from what arrived for it.
     """
     run = start_run(graph, n, damping, hot_threshold=hot_threshold)
-    state, live = run.start, run.start.count()
-    steps = 0
-    for steps, state in enumerate(islice(run.moves(), max_steps), start=1):
-        moved = F.abs(F.col("rank") - F.col("previous"))
-        stats = state.agg(
-            F.count(F.lit(1)).alias("live"),
-            F.max(moved - F.lit(tolerance) * F.abs(F.col("previous"))).alias("excess"),
-        ).first()
-        settled = stats["live"] == live and (stats["excess"] is None or stats["excess"] <= 0.0)
-        live = stats["live"]
-        if settled:
-            break
+    since = []
+    for k, mail, step in run.sent(figures=True):
+        since.append((k, mail, step))
+        if k == max_steps or (k and k % run.checkpoint_every == 0):
+            seen = figures(run.edges, mail, step).select("step", "live_pages", "relative_change").orderBy("step").collect()
+            pairs = zip(seen, seen[1:])
+            settled = [b["step"] for a, b in pairs if a["live_pages"] == b["live_pages"] and b["relative_change"] <= tolerance]
+            if settled or k == max_steps or not seen:
+                break
+            since = since[-1:]
+    last = min(settled, default=k)
+    mail, step = next((mail, step) for k, mail, step in since if k == last)
+    state = read(run.edges, mail, step).checkpoint(eager=True)
     run.edges.release()
-    return state.select("id", "rank", F.lit(steps).alias("steps"))
+    return state.select("id", "rank", F.lit(last).alias("steps"))
