@@ -1,150 +1,69 @@
 """Per-step diagnostics of the iteration: live sets, rank mass, movement.
 
-A traced run checkpoints the state after every step, so the per-step
-aggregates below read short plans over materialised states; only their
-few result rows (one per step) come back.
+The figures of every step are taken where the ranks are, in the same run, and
+travel with them; only a few numbers per step and task are added up at the end.
+Which pages are live does not depend on the damping or on any rank, so where
+only that is asked, a run sends one bit per page instead of ranks.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import islice
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank import STEPS
+from linkrank.operators.blocks import STEP_FIGURES, figures, read
 from linkrank.operators.pagerank import start_run
-from linkrank.session import checkpoint_dir
 
 
-def traced_states(
-    graph: DataFrame, n: int, damping: float, steps: int = STEPS, hot_threshold: int | None = None
-) -> list[DataFrame]:
-    """States 0..steps of one run from the uniform start, each checkpointed."""
-    return traced_runs(graph, n, [damping], steps, hot_threshold)[0]
+def step_figures(graph: DataFrame, n: int, dampings: dict[str, float], steps: int = STEPS, ranks: bool = True) -> DataFrame:
+    """``variant``, ``step`` and STEP_FIGURES of steps 0..``steps`` of one run per damping, from the uniform start.
 
-
-def traced_runs(
-    graph: DataFrame,
-    n: int,
-    dampings: list[float],
-    steps: int = STEPS,
-    hot_threshold: int | None = None,
-) -> list[list[DataFrame]]:
-    """States 0..steps of one run per damping (``id``, ``rank``, ``previous``).
-
-    The runs share one edge layout. ``previous`` is the rank one step before, null at the start.
+    The runs share one layout of the links. Without ``ranks`` only the live pages and lines are counted.
     """
-    edges = None
-    runs = []
-    for damping in dampings:
-        run = start_run(graph, n, damping, hot_threshold=hot_threshold, edges=edges)
+    edges, runs = None, []
+    every_step = graph.sparkSession.range(steps + 1).select(F.col("id").cast("int").alias("step"))
+    for variant, damping in dampings.items():
+        run = start_run(graph, n, damping, edges=edges)
         edges = run.edges
-        start = run.start.withColumn("previous", F.lit(None).cast("double"))
-        runs.append([start, *islice(run.moves(), steps)])
-    if edges is not None:
-        edges.release()
-    return runs
-
-
-def live_counts(
-    graph: DataFrame, n: int, at: tuple[int, ...], hot_threshold: int | None = None
-) -> dict[int, int]:
-    """Number of live pages after each step in ``at``, from one run to the last of them.
-
-    The live set does not depend on the damping, so the undamped run is used.
-    Only the states asked for are counted; the others are checkpointed at the
-    usual interval, not one by one.
-    """
-    run = start_run(graph, n, 1.0, hot_threshold=hot_threshold)
-    wanted = set(at)
-    counts = {k: state.count() for k, state in run.states(max(at)) if k in wanted}
-    run.edges.release()
-    return counts
-
+        found = every_step.join(figures(edges, *run.after(steps, figures=True, ranks=ranks)), "step", "left")
+        columns = (F.coalesce(name, F.lit(0.0)).alias(name) for name in STEP_FIGURES)
+        runs.append(found.select(F.lit(variant).alias("variant"), "step", *columns).checkpoint(eager=True))
+    edges.release()
+    return reduce(DataFrame.unionByName, runs)
 
-def lines_per_page(graph: DataFrame) -> DataFrame:
-    """``id``, ``lines``: the number of graph lines of each source (materialised)."""
-    checkpoint_dir(graph.sparkSession)
-    return graph.groupBy("id").agg(F.count(F.lit(1)).alias("lines")).checkpoint(eager=True)
 
+def live_set_sizes(graph: DataFrame, n: int, steps: int = STEPS) -> DataFrame:
+    """``step``, ``live_pages``, ``live_lines`` for steps 0..``steps``."""
+    counts = (F.col(name).cast("bigint").alias(name) for name in ("live_pages", "live_lines"))
+    return step_figures(graph, n, {"live": 1.0}, steps, ranks=False).select("step", *counts)
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
 
-
-def live_set_sizes(graph: DataFrame, states: list[DataFrame]) -> DataFrame:
-    """``step``, ``live_pages``, ``live_lines`` for each traced step."""
-    lines = lines_per_page(graph)
-    return _union(
-        [
-            state.join(lines, "id").agg(
-                F.lit(k).alias("step"),
-                F.count(F.lit(1)).alias("live_pages"),
-                F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("live_lines"),
-            )
-            for k, state in enumerate(states)
-        ]
-    )
+def rank_mass_by_step(by_step: DataFrame) -> DataFrame:
+    """``variant``, ``step``, ``total_rank`` (per id) and ``line_rank`` (per graph line)."""
+    return by_step.select("variant", "step", "total_rank", "line_rank")
 
 
-def rank_mass_by_step(graph: DataFrame, runs: dict[str, list[DataFrame]]) -> DataFrame:
-    """``variant``, ``step``, ``total_rank`` (per id) and ``line_rank`` (per graph line)."""
-    lines = lines_per_page(graph)
-    frames = []
-    for variant, states in runs.items():
-        for k, state in enumerate(states):
-            frames.append(
-                state.join(lines, "id").agg(
-                    F.lit(variant).alias("variant"),
-                    F.lit(k).alias("step"),
-                    F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total_rank"),
-                    F.coalesce(F.sum(F.col("rank") * F.col("lines")), F.lit(0.0)).alias("line_rank"),
-                )
-            )
-    return _union(frames)
-
-
-def convergence_report(runs: dict[str, list[DataFrame]]) -> DataFrame:
-    """``variant``, ``step``, ``pages_left``, ``max_change``, ``total_change`` for steps 1..K.
-
-    Each state carries the ranks before its step, so it is read once and joined with nothing;
-    the pages that left are the difference of two live counts.
-    """
-    change = F.abs(F.col("rank") - F.col("previous"))
-    per_step = _union(
-        [
-            state.agg(
-                F.lit(variant).alias("variant"),
-                F.lit(k).alias("step"),
-                F.count(F.lit(1)).alias("_live"),
-                F.coalesce(F.max(change), F.lit(0.0)).alias("max_change"),
-                F.coalesce(F.sum(change), F.lit(0.0)).alias("total_change"),
-            )
-            for variant, states in runs.items()
-            for k, state in enumerate(states)
-        ]
-    )
-    before = F.lag("_live").over(Window.partitionBy("variant").orderBy("step"))
+def convergence_report(by_step: DataFrame) -> DataFrame:
+    """``variant``, ``step``, ``pages_left``, ``max_change``, ``total_change`` for steps 1..K."""
+    before = F.lag("live_pages").over(Window.partitionBy("variant").orderBy("step"))
     return (
-        per_step.withColumn("pages_left", before - F.col("_live"))
+        by_step.withColumn("pages_left", (before - F.col("live_pages")).cast("bigint"))
         .where(F.col("step") > 0)
         .select("variant", "step", "pages_left", "max_change", "total_change")
     )
 
 
-def removed_pages(states: list[DataFrame], titles: DataFrame) -> DataFrame:
-    """Pages live at the start but not at the end: ``id``, ``title``, ``left_at``.
+def removed_pages(graph: DataFrame, n: int, titles: DataFrame, steps: int = STEPS) -> DataFrame:
+    """Pages live at the start but not after ``steps`` steps: ``id``, ``title``, ``left_at``.
 
-    A page that left never returns, so it left one step after the last state that holds it.
+    A page that left never returns, so the first step without it is kept.
     """
-    seen = _union([state.select("id", F.lit(k).alias("_step")) for k, state in enumerate(states)])
-    left = (
-        seen.groupBy("id")
-        .agg((F.max("_step") + F.lit(1)).alias("left_at"))
-        .where(F.col("left_at") < len(states))
-    )
+    run = start_run(graph, n, 1.0)
+    left = read(run.edges, *run.after(steps, left=0, ranks=False)).checkpoint(eager=True)
+    run.edges.release()
     return left.join(titles, "id").select("id", "title", "left_at")
 
 
@@ -173,7 +92,7 @@ def graph_profile(
         F.sum(F.size("targets") - F.size(F.array_distinct("targets"))).alias("repeated_links"),
         F.sum(F.size(F.filter("targets", lambda t: ~t.between(1, n)))).alias("unknown_targets"),
     ).first()
-    live = live_counts(graph, n, (0, min(1, steps), steps))
+    live = {row["step"]: row["live_pages"] for row in live_set_sizes(graph, n, steps).collect()}
     return {
         "pages": n,
         "link_lines": lines["link_lines"],

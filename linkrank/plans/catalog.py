@@ -406,7 +406,7 @@ def top_page_rank_sources(spark: SparkSession, folder: str) -> DataFrame:
     before = state = run.start
     for step, state in run.states(STEPS):
         if step == STEPS - 1:
-            before = state
+            before = state.checkpoint(eager=True)
     run.edges.release()
     top = ranking.top_k_pages(state, inputs.titles, 100)
     return ranking.top_page_rank_sources(inputs.graph, before, top, inputs.titles)
@@ -452,33 +452,26 @@ def link_file_from_titles(spark: SparkSession, folder: str) -> DataFrame:
 # --- per-step traces -------------------------------------------------------------
 
 
-def _traces(inputs: Inputs) -> dict[str, list[DataFrame]]:
-    variants = (UNTAXED, TAXED)
-    runs = trace.traced_runs(
-        inputs.graph, inputs.n, [VARIANT_DAMPING[v] for v in variants], STEPS
-    )
-    return dict(zip(variants, runs))
+def _step_figures(inputs: Inputs) -> DataFrame:
+    return trace.step_figures(inputs.graph, inputs.n, {v: VARIANT_DAMPING[v] for v in (UNTAXED, TAXED)}, STEPS)
 
 
 def live_set_sizes(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
-    states = trace.traced_states(inputs.graph, inputs.n, 1.0, STEPS)
-    return trace.live_set_sizes(inputs.graph, states)
+    return trace.live_set_sizes(inputs.graph, inputs.n, STEPS)
 
 
 def removed_pages(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
-    states = trace.traced_states(inputs.graph, inputs.n, 1.0, STEPS)
-    return trace.removed_pages(states, inputs.titles)
+    return trace.removed_pages(inputs.graph, inputs.n, inputs.titles, STEPS)
 
 
 def rank_mass_by_step(spark: SparkSession, folder: str) -> DataFrame:
-    inputs = Inputs(spark, folder)
-    return trace.rank_mass_by_step(inputs.graph, _traces(inputs))
+    return trace.rank_mass_by_step(_step_figures(Inputs(spark, folder)))
 
 
 def convergence_report(spark: SparkSession, folder: str) -> DataFrame:
-    return trace.convergence_report(_traces(Inputs(spark, folder)))
+    return trace.convergence_report(_step_figures(Inputs(spark, folder)))
 
 
 # --- saved states and restarts ----------------------------------------------------
