@@ -20,6 +20,8 @@ VALID = {
     "1: 2\x0b3\f4\r5": (1, [2, 3, 4, 5]),
     "7: 7 7 7": (7, [7, 7, 7]),
     "9223372036854775807: -9223372036854775808": (9223372036854775807, [-9223372036854775808]),
+    "1: 2 0000000000000000000003": (1, [2, 3]),
+    f"1:{' 12' * 50_000}": (1, [12] * 50_000),
 }
 
 MALFORMED = {
