@@ -49,23 +49,6 @@ def out_degree(graph: DataFrame) -> DataFrame:
     return graph.select("id", "file", "line_no", F.size("targets").alias("out_degree"))
 
 
-def in_degree(edges: DataFrame, n: int) -> DataFrame:
-    """Links received per page: ``id``, ``in_links``, ``in_sources``.
-
-    Two-level aggregation (per target and source, then per target) keeps
-    the distinct-source count exact without collecting a hub's sources in
-    one task; both levels combine map-side.
-    """
-    return (
-        edges.filter(F.col("dst").between(1, n))
-        .groupBy("dst", "src")
-        .agg(F.count(F.lit(1)).alias("_links"))
-        .groupBy("dst")
-        .agg(F.sum("_links").alias("in_links"), F.count(F.lit(1)).alias("in_sources"))
-        .select(F.col("dst").alias("id"), "in_links", "in_sources")
-    )
-
-
 def unknown_link_targets(edges: DataFrame, n: int) -> DataFrame:
     """Targets that are no page: ``dst``, ``occurrences``, ``lines`` (distinct graph lines)."""
     return (

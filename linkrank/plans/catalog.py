@@ -17,6 +17,7 @@ from linkrank import DAMPING, STEPS
 from linkrank.operators import graph as g
 from linkrank.operators import pagerank as pr
 from linkrank.operators import near_titles, neighbours, pages, ranking, reach, title_links, trace
+from linkrank.operators.degrees import in_degree as in_degree_of
 from linkrank.operators.hubs import hubs_and_authorities as _hubs_and_authorities
 from linkrank.operators.links import (
     adjacency_from_classified,
@@ -180,7 +181,7 @@ def out_degree(spark: SparkSession, folder: str) -> DataFrame:
 
 def in_degree(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
-    return g.in_degree(inputs.edges, inputs.n)
+    return in_degree_of(inputs.parsed_graph, inputs.n)
 
 
 def unknown_link_targets(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,13 +196,13 @@ def repeated_source_lines(spark: SparkSession, folder: str) -> DataFrame:
 def degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     return g.degree_distribution(
-        g.out_degree(inputs.parsed_graph), g.in_degree(inputs.edges, inputs.n), inputs.n
+        g.out_degree(inputs.parsed_graph), in_degree_of(inputs.parsed_graph, inputs.n), inputs.n
     )
 
 
 def top_in_degree_pages(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
-    return g.top_in_degree_pages(g.in_degree(inputs.edges, inputs.n), inputs.titles, 100)
+    return g.top_in_degree_pages(in_degree_of(inputs.parsed_graph, inputs.n), inputs.titles, 100)
 
 
 def distinct_targets_approx(spark: SparkSession, folder: str) -> DataFrame:
