@@ -21,6 +21,17 @@ def test_a_step_sends_a_row_per_pair_of_blocks(spark, monkeypatch):
     run.edges.release()
 
 
+def test_pages_without_lines_are_sent_nothing(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "LEAST_PAGES", 20)
+    everywhere = " ".join(map(str, range(1, 61)))
+    _, graph, n = small_graph(spark, 60, "; ".join(f"{i}: {everywhere}" for i in range(1, 61, 2)))
+    run = start_run(graph, n)
+    mail = next(mail for k, mail, _ in run.sent() if k == 2)
+    # Each of three blocks sends a number of eight bytes to each of the 30 pages with lines.
+    assert sum(len(row["numbers"]) for row in mail.collect()) == 3 * 30 * 8
+    run.edges.release()
+
+
 def test_live_pages_and_lines_are_counted_at_each_step(spark):
     titles, graph, n = small_graph(spark, 7, CHAIN)
     sizes = {r["step"]: (r["live_pages"], r["live_lines"]) for r in trace.live_set_sizes(graph, n, 5).collect()}
