@@ -4,26 +4,32 @@ Documents are described by shares of character kinds, by how often one kind foll
 they repeat. A weight per feature is fitted so that the difference of two scores gives the odds that the first
 document is the better one (R. Bradley and M. Terry, Rank Analysis of Incomplete Block Designs, 1952). Where
 good begins is then set by rank: as many labelled documents lie below that score as are labelled bad.
+
+All labelled documents are learned from. They are dealt to groups, and each document is compared with one of the
+other label in its group. Tasks add up what the comparisons say about the weights, so only sums reach the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.shingles import BLOCK_BYTES, mix, word_hashes
+from linkrank.llm.storage import saved
+from linkrank.operators.positions import with_positions
 
 #: A document at the border between good and bad has this score.
 BORDER = 0.7
-#: At most so many documents of each label are learned from.
-SAMPLE = 10_000
-#: Preferences drawn from the sample, and how strongly weights are held near zero.
-PAIRS, PENALTY = 60_000, 1e-3
+#: A group has about so many documents. Those of a rare label are in several groups, so that each has about FEWEST of them.
+GROUP, FEWEST = 2_048, 64
+#: How strongly weights are held near zero.
+PENALTY = 1e-3
 #: Words in a row whose repetition is measured.
 PASSAGE = 5
 
@@ -94,57 +100,106 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def fit(good: np.ndarray, bad: np.ndarray, *, pairs: int = PAIRS, penalty: float = PENALTY, rounds: int = 30) -> Model:
-    """Learn from the features of good and of bad documents.
+def _matrix(rows: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(rows.as_buffer(), "<f4").reshape(-1, N_FEATURES).astype(float)
 
-    Where either is missing there is no preference to learn from: then all documents score the share of
-    good labels, or BORDER without labels.
-    """
-    both = np.vstack((good, bad))
-    if not len(good) or not len(bad):
-        border = 0.0 if not len(both) else -30.0 if len(good) else 30.0
-        return Model(np.zeros(N_FEATURES), border)
-    spread = both.std(axis=0)
-    scale = np.where(spread > 1e-9, 1 / np.maximum(spread, 1e-9), 0.0)
-    draw = np.random.Generator(np.random.PCG64(11))
-    better = good[np.resize(draw.permutation(len(good)), pairs)]
-    worse = bad[np.resize(draw.permutation(len(bad)), pairs)]
-    differences = (better - worse) * scale
+
+def _compared(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
+    """Differences of a good and a bad document each; every document is in at least one."""
+    pairs = np.arange(max(len(good), len(bad))) if len(good) and len(bad) else np.arange(0)
+    return good[pairs % max(len(good), 1)] - bad[pairs % max(len(bad), 1)]
+
+
+def _summed(groups: DataFrame, figures: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Add up a matrix of ``figures`` of the good and bad documents of each group, each of its rows in a task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0.0
+        for batch in batches:
+            for good, bad in zip(batch.column("good"), batch.column("bad")):
+                total = total + figures(_matrix(good), _matrix(bad))
+        if np.ndim(total):
+            rows, task = [x.tobytes() for x in total], TaskContext.get().partitionId()
+            yield pa.RecordBatch.from_pydict({"place": pa.array(range(len(rows)), pa.int32()), "task": pa.array([task] * len(rows), pa.int32()), "figures": pa.array(rows, pa.binary())})
+
+    def add(parts: pa.Table) -> pa.Table:
+        parts = parts.sort_by("task")
+        total = sum(np.frombuffer(x.as_buffer()) for x in parts["figures"])
+        return pa.table({"place": parts["place"][:1], "figures": pa.array([total.tobytes()], pa.binary())})
+
+    parts = groups.mapInArrow(run, "place int, task int, figures binary").groupBy("place")
+    found = parts.applyInArrow(add, "place int, figures binary").toArrow().sort_by("place")
+    return np.vstack([np.frombuffer(x.as_buffer()) for x in found["figures"]])
+
+
+def _fitted(groups: DataFrame, penalty: float, rounds: int = 30) -> np.ndarray:
+    """The weights under which good documents most likely score above the bad ones of their group."""
+
+    def moments(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
+        both = np.vstack((good, bad))
+        return np.vstack((np.full(N_FEATURES, len(both)), both.sum(axis=0), (both**2).sum(axis=0)))
+
+    count, total, squares = _summed(groups, moments)
+    spread = np.sqrt(np.maximum(squares / count - (total / count) ** 2, 0.0))
+    scale = np.where(spread > 1e-6, 1 / np.maximum(spread, 1e-6), 0.0)
     weights = np.zeros(N_FEATURES)
     for _ in range(rounds):
-        wrong = 1 / (1 + np.exp(np.clip(differences @ weights, -500, 500)))
-        slope = differences.T @ wrong / pairs - penalty * weights
-        curve = (differences * (wrong * (1 - wrong))[:, None]).T @ differences / pairs
-        step = np.linalg.solve(curve + penalty * np.eye(N_FEATURES), slope)
-        weights += step
+
+        def slopes(good: np.ndarray, bad: np.ndarray, weights: np.ndarray = weights) -> np.ndarray:
+            differences = _compared(good, bad) * scale
+            wrong = 1 / (1 + np.exp(np.clip(differences @ weights, -500, 500)))
+            curve = (differences * (wrong * (1 - wrong))[:, None]).T @ differences
+            return np.vstack((np.full(N_FEATURES, len(differences)), differences.T @ wrong, curve))
+
+        (pairs, *_), slope, *curve = _summed(groups, slopes)
+        step = np.linalg.solve(np.array(curve) / pairs + penalty * np.eye(N_FEATURES), slope / pairs - penalty * weights)
+        weights = weights + step
         if np.abs(step).max() < 1e-6:
             break
-    weights = weights * scale
-    ordered = np.sort(both @ weights)
-    return Model(weights, float(ordered[len(bad) - 1 : len(bad) + 1].mean()))
+    return weights * scale
 
 
-def learned(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", label_col: str = "quality", text_col: str = "text", sample: int = SAMPLE) -> Model:
-    """Learn from the documents whose id is in ``labels`` with the label 1 (good) or 0 (bad).
+def learned(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", label_col: str = "quality", text_col: str = "text", penalty: float = PENALTY) -> Model:
+    """Learn from all documents whose id is in ``labels`` with the label 1 (good) or 0 (bad).
 
-    At most ``sample`` ids of each label are drawn by a hash, before any text is read; only these ids go to
-    every task, and only the features of their texts to the driver. Other and null labels, and ids of no
-    document, are left out.
+    Other and null labels, and ids of no document, are left out. Where all labels are the same there is no
+    preference to learn from: then all documents score the share of good labels, or BORDER without labels.
     """
-    labels = labels.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
-    drawn = [labels.where(F.col("label") == k).orderBy(F.xxhash64("id"), "id").limit(sample) for k in (1, 0)]
-    drawn = F.broadcast(drawn[0].unionByName(drawn[1]))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(drawn, "id").select("id", "label", "text")
+    labels = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    counts = dict(docs.select("id").join(labels, "id").groupBy("label").count().collect())
+    if len(counts) < 2:
+        return Model(np.zeros(N_FEATURES), 0.0 if not counts else -30.0 if 1 in counts else 30.0)
+    parts = -(-sum(counts.values()) // GROUP)
+    copies = {label: min(parts, -(-FEWEST * parts // count)) for label, count in counts.items()}
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [x.tobytes() for x in features(batch.column("text")).astype("<f4")]
-            yield pa.RecordBatch.from_arrays([batch.column("id").cast(pa.string()), batch.column("label").cast(pa.int32()), pa.array(rows, pa.binary())], ["id", "label", "x"])
+            yield pa.RecordBatch.from_arrays([batch.column("hash"), batch.column("label"), pa.array(rows, pa.binary())], ["hash", "label", "x"])
+
+    def gather(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("hash", "ascending"), ("x", "ascending")])
+        label, first = rows["label"].to_numpy(), rows["copy"].to_numpy() == 0
+        x = np.frombuffer(b"".join(rows["x"].to_pylist()), "<f4").reshape(-1, N_FEATURES)
+        packed = {"good": x[label == 1], "bad": x[label == 0], "once": x[first]}
+        return pa.table({name: pa.array([part.tobytes()], pa.binary()) for name, part in packed.items()})
+
+    # There may be as many labels as documents, so they are merged and never sent whole to every task.
+    texts = docs.join(labels.hint("merge"), "id").select(F.xxhash64("id").alias("hash"), "label", "text")
+    copy = F.explode(F.sequence(F.lit(0), F.when(F.col("label") == 1, copies[1] - 1).otherwise(copies[0] - 1)))
+    dealt = texts.mapInArrow(described, "hash long, label int, x binary").select("*", copy.alias("copy"))
+    groups = saved(dealt.groupBy(F.pmod(F.col("hash") + F.col("copy"), F.lit(parts))).applyInArrow(gather, "good binary, bad binary, once binary"))
+    weights = _fitted(groups, penalty)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in batch.column("once"):
+                yield pa.RecordBatch.from_arrays([pa.array(_matrix(rows) @ weights)], ["sum"])
 
-    found = texts.mapInArrow(run, "id string, label int, x binary").toArrow().sort_by([("id", "ascending"), ("x", "ascending")])
-    x = np.frombuffer(b"".join(found["x"].to_pylist()), "<f4").reshape(-1, N_FEATURES).astype(float)
-    label = found["label"].to_numpy()
-    return fit(x[label == 1], x[label == 0])
+    placed = with_positions(groups.select("once").mapInArrow(sums, "sum double"), [F.col("sum")])
+    border = placed.where(F.col("position").isin(counts[0], counts[0] + 1)).agg(F.avg("sum")).first()[0]
+    return Model(weights, border)
 
 
 def scored(docs: DataFrame, model: Model, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

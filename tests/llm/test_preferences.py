@@ -33,6 +33,27 @@ def test_good_text_ranks_above_junk_and_every_row_has_a_score(spark, tmp_out):
     assert got[0] == got[1] and got[13] == got[14]
 
 
+def test_all_labelled_documents_are_learned_from(spark, monkeypatch):
+    monkeypatch.setattr(preferences, "GROUP", 50)
+    seen = []
+    fitted = preferences._fitted
+
+    def spy(groups, penalty):
+        for row in groups.collect():
+            assert row["good"] and row["bad"]
+            seen.append(len(row["once"]) // (4 * preferences.N_FEATURES))
+        return fitted(groups, penalty)
+
+    monkeypatch.setattr(preferences, "_fitted", spy)
+    # Three bad texts, made up for the test, among many good ones.
+    rows = [(k, prose(30, k) if k > 2 else "## " * (k + 20), int(k > 2)) for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = preferences.learned(docs, docs)
+    assert len(seen) == 6 and sum(seen) == 300
+    scores = {r["doc_id"]: r["score"] for r in preferences.scored(docs, model).collect()}
+    assert all((scores[k] >= preferences.BORDER) == (k > 2) for k in range(300))
+
+
 def test_without_preferences(spark):
     rows = spark.createDataFrame([(1, "one"), (1, "one"), (None, None)], "x long, weights string")
     for labels, expected in (([(1, 1)], 1.0), ([(1, 0)], 0.0), ([], preferences.BORDER)):
