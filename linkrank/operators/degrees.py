@@ -20,6 +20,8 @@ from linkrank.session import shuffle_partitions
 SPAN = 1 << 20
 #: A task counts so many links at once, and at least all links of one page.
 LINKS_AT_ONCE = 1 << 22
+#: A task sorts the lines of about so many pages, however many there are in all.
+PAGES_OF_TASK = 1 << 18
 
 
 def _starts(values: np.ndarray) -> np.ndarray:
@@ -75,6 +77,7 @@ def in_degree(graph: DataFrame, n: int, span: int = SPAN, at_once: int = LINKS_A
         pages = np.flatnonzero(links)
         yield pa.RecordBatch.from_arrays([pa.array(pages + key[0].as_py() * span + 1), pa.array(links[pages]), pa.array(sources[pages])], ["id", "in_links", "in_sources"])
 
-    lines = graph.select("id", "targets").repartition(shuffle_partitions(graph.sparkSession), "id").sortWithinPartitions("id")
+    tasks = max(shuffle_partitions(graph.sparkSession), -(-n // PAGES_OF_TASK))
+    lines = graph.select("id", "targets").repartition(tasks, "id").sortWithinPartitions("id")
     counts = lines.mapInArrow(count, "range bigint, pages binary, links binary, sources binary")
-    return counts.groupBy("range").applyInArrow(add, "id bigint, in_links bigint, in_sources bigint")
+    return counts.repartition(tasks, "range").groupBy("range").applyInArrow(add, "id bigint, in_links bigint, in_sources bigint")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 
 from linkrank.operators import degrees
@@ -32,3 +33,12 @@ def test_no_row_per_link_is_shuffled(spark):
 def test_pages_without_links_have_no_row(spark):
     _, graph, n = small_graph(spark, 3, "1: 9")
     assert degrees.in_degree(graph, n).collect() == []
+
+
+def test_more_pages_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(degrees, "PAGES_OF_TASK", 10)
+    _, graph, n = small_graph(spark, 300, "1: 9; 2: 9 300")
+    counted = degrees.in_degree(graph, n)
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"RepartitionByExpression \[\w+#\d+L?\], (\d+)", plan) == ["30", "30"]
+    assert sorted(map(tuple, counted.collect())) == [(9, 2, 2), (300, 1, 1)]
